@@ -130,47 +130,85 @@ def double_from_bits(hi: Column, lo: Column) -> Column:
     return F.when(sign == 1, -mag).otherwise(mag).cast("double")
 
 
-def _with_varint(
-    df: DataFrame, hex_col: Column, pos: Column, max_bytes: int, value_col: str, size_col: str,
-    helpers: list[str], when: Column | None = None,
-) -> DataFrame:
-    """Add the zigzag varint at ``pos`` as ``value_col`` (long) and its byte count as ``size_col``.
+def varint_at(hex_col: Column, pos: Column, max_bytes: int) -> tuple[Column, Column]:
+    """Zigzag varint at ``pos`` as (decoded long, byte count).
 
-    The byte count is null when the varint runs past the data or is longer
-    than ``max_bytes``. With ``when``, rows where it is false get nulls. Bytes
-    and count are materialised as their own columns, so no expression is
-    copied into another.
+    The count is null when the varint runs past the data or is longer than
+    ``max_bytes``. Use ``with_varint`` inside a staged decode: it materialises
+    the bytes first so that no byte expression is repeated.
     """
+    return varint_from_bytes([byte_at(hex_col, pos + k) for k in range(max_bytes)])
+
+
+def varint_from_bytes(bs: list[Column]) -> tuple[Column, Column]:
+    """(decoded long, byte count) of the zigzag varint whose bytes are ``bs``."""
+    n = len(bs)
+    # Nested from the last byte: the first byte below 128 ends the varint.
+    size: Column = F.when(bs[-1] < 128, F.lit(n))
+    raw: Column = F.shiftleft(bs[-1].cast("long"), 7 * (n - 1))
+    for k in reversed(range(n - 1)):
+        low = F.shiftleft(bs[k].bitwiseAND(0x7F).cast("long"), 7 * k)
+        size = F.when(bs[k] < 128, F.lit(k + 1)).otherwise(size)
+        raw = F.when(bs[k] < 128, low).otherwise(low.bitwiseOR(raw))
+    return F.shiftrightunsigned(raw, 1).bitwiseXOR(-(raw.bitwiseAND(1))), size
+
+
+def with_varint(df: DataFrame, hex_col: Column, pos: Column, max_bytes: int, value_col: str, size_col: str,
+                when: Column | None = None) -> DataFrame:
+    """Add the varint at ``pos`` as ``value_col`` and its byte count as ``size_col``
+    (both null where ``when`` is false), in two projection stages."""
     byte_cols = [f"{size_col}_b{k}" for k in range(max_bytes)]
     df = df.withColumns({c: byte_at(hex_col, pos + k) for k, c in enumerate(byte_cols)})
-    bs = [F.col(c) for c in byte_cols]
-    size = F.when(bs[0] < 128, F.lit(1))
-    for k in range(1, max_bytes):
-        size = size.when(bs[k] < 128, F.lit(k + 1))
+    value, size = varint_from_bytes([F.col(c) for c in byte_cols])
     if when is not None:
-        size = F.when(when, size)
-    df = df.withColumn(size_col, size)
-    raw = F.lit(0).cast("long")
-    for k in range(max_bytes):
-        part = F.shiftleft(bs[k].bitwiseAND(0x7F).cast("long"), 7 * k)
-        raw = raw.bitwiseOR(F.when(F.lit(k) < F.col(size_col), part).otherwise(F.lit(0).cast("long")))
-    raw_col = f"{size_col}_raw"
-    df = df.withColumn(raw_col, F.when(F.col(size_col).isNotNull(), raw))
-    r = F.col(raw_col)
-    df = df.withColumn(value_col, F.shiftrightunsigned(r, 1).bitwiseXOR(-(r.bitwiseAND(1))))
-    helpers += byte_cols + [raw_col]
-    return df
+        value, size = F.when(when, value), F.when(when, size)
+    return df.withColumns({value_col: value, size_col: size}).drop(*byte_cols)
 
 
-# ---------------------------------------------------------------------------
-# decoding
+def _common_prefix(layouts) -> int:
+    n = 0
+    while all(len(l) > n for l in layouts) and len({l[n] for l in layouts}) == 1:
+        n += 1
+    return n
+
+
+def decode_layouts(
+    df: DataFrame,
+    layouts,
+    binary_col: str,
+    start: int,
+    prefix: str,
+    *,
+    exact_end: bool = True,
+    check_utf8: bool = True,
+) -> DataFrame:
+    """Decode ``binary_col`` from byte ``start`` under each of several layouts.
+
+    Adds ``{prefix}{i}_ok`` and ``{prefix}{i}_{field}`` for layout ``i``. The
+    fields the layouts share at their start are decoded once.
+    """
+    k = _common_prefix(layouts) if len(layouts) > 1 else 0
+    shared = f"{prefix}c_"
+    df = _begin(df, binary_col, start, shared)
+    df = _decode_fields(df, layouts[0][:k], binary_col, shared, check_utf8) if k else df
+    for i, layout in enumerate(layouts):
+        p = f"{prefix}{i}_"
+        df = df.withColumns({f"{p}_pos": F.col(f"{shared}_pos"), f"{p}ok": F.col(f"{shared}ok")})
+        df = _decode_fields(df, layout[k:], binary_col, p, check_utf8, hex_from=shared)
+        end_ok = _end_ok(F.col(f"{p}_pos"), F.col(f"{shared}_len"), exact_end)
+        df = df.withColumn(f"{p}ok", F.coalesce(F.col(f"{p}ok") & end_ok, F.lit(False)))
+        names = {f.name: F.col(f"{shared}{f.name}") for f in layout[:k]}
+        names.update({f.name: F.col(f"{p}{f.name}") for f in layout[k:]})
+        df = df.withColumns({f"{p}{n}": F.when(F.col(f"{p}ok"), c) for n, c in names.items()})
+        df = df.drop(f"{p}_pos")
+    return df.drop(*[c for c in df.columns if c.startswith(shared)])
 
 
 def decode_record(
     df: DataFrame,
     fields: tuple[AvroField, ...],
     binary_col: str,
-    start: Column | int,
+    start: int,
     prefix: str,
     *,
     exact_end: bool = True,
@@ -181,118 +219,118 @@ def decode_record(
     Adds ``{prefix}{field}`` for every field and ``{prefix}ok``: true when the
     datum is complete, every string is valid UTF-8 (if ``check_utf8``) and,
     with ``exact_end``, no bytes are left over. Field columns are null when
-    ``ok`` is not true. Helper columns are dropped again.
+    ``ok`` is not true.
     """
-    hx, ln, pos, ok = f"{prefix}_hex", f"{prefix}_len", f"{prefix}_pos", f"{prefix}ok"
-    start = F.lit(start) if isinstance(start, int) else start
-    df = df.withColumns(
+    df = _begin(df, binary_col, start, prefix)
+    df = _decode_fields(df, fields, binary_col, prefix, check_utf8)
+    end_ok = _end_ok(F.col(f"{prefix}_pos"), F.col(f"{prefix}_len"), exact_end)
+    ok = f"{prefix}ok"
+    df = df.withColumn(ok, F.coalesce(F.col(ok) & end_ok, F.lit(False)))
+    df = df.withColumns({f"{prefix}{f.name}": F.when(F.col(ok), F.col(f"{prefix}{f.name}")) for f in fields})
+    return df.drop(f"{prefix}_hex", f"{prefix}_len", f"{prefix}_pos")
+
+
+def _end_ok(pos: Column, n: Column, exact_end: bool) -> Column:
+    return (pos == n + 1) if exact_end else (pos <= n + 1)
+
+
+def _begin(df: DataFrame, binary_col: str, start: int, prefix: str) -> DataFrame:
+    return df.withColumns(
         {
-            hx: F.hex(F.col(binary_col)),
-            ln: F.octet_length(F.col(binary_col)),
-            pos: start,
-            ok: F.col(binary_col).isNotNull(),
+            f"{prefix}_hex": F.hex(F.col(binary_col)),
+            f"{prefix}_len": F.octet_length(F.col(binary_col)),
+            f"{prefix}_pos": F.lit(start).cast("long"),
+            f"{prefix}ok": F.col(binary_col).isNotNull(),
         }
     )
-    h, n, p = F.col(hx), F.col(ln), F.col(pos)
-    helpers = [hx, ln, pos]
+
+
+def _decode_fields(df, fields, binary_col, prefix, check_utf8, hex_from=None):
+    """Decode ``fields`` one after another, two projection stages per field at most.
+
+    Stage one reads the field's varint (length or union branch) at the
+    current position; stage two yields the value and moves the position.
+    """
+    src = hex_from or prefix
+    h, n = F.col(f"{src}_hex"), F.col(f"{src}_len")
+    pos, ok = f"{prefix}_pos", f"{prefix}ok"
     for i, field in enumerate(fields):
+        p = F.col(pos)
         out = f"{prefix}{field.name}"
-        present = F.lit(True)
+        present: Column = F.lit(True)
         if field.nullable:
-            branch_col, bsize_col = f"{prefix}_br{i}", f"{prefix}_brs{i}"
-            df = _with_varint(df, h, p, INT_VARINT_BYTES, branch_col, bsize_col, helpers)
-            helpers += [branch_col, bsize_col]
-            good_branch = F.col(bsize_col).isNotNull() & F.col(branch_col).isin(0, 1)
+            br, brs = f"{prefix}_br{i}", f"{prefix}_brs{i}"
+            df = with_varint(df, h, p, INT_VARINT_BYTES, br, brs)
+            good = F.coalesce(F.col(brs).isNotNull() & F.col(br).isin(0, 1), F.lit(False))
             df = df.withColumns(
-                {
-                    ok: F.col(ok) & F.coalesce(good_branch, F.lit(False)),
-                    pos: p + F.coalesce(F.col(bsize_col), F.lit(0)),
-                }
-            )
-            present = F.col(branch_col) != field.null_branch
-        df, helpers = _decode_value(
-            df, field, i, prefix, binary_col, present, out, helpers, check_utf8
-        )
-    end_ok = (p == n + 1) if exact_end else (p <= n + 1)
-    df = df.withColumn(ok, F.coalesce(F.col(ok) & end_ok, F.lit(False)))
-    df = df.withColumns(
-        {f"{prefix}{f.name}": F.when(F.col(ok), F.col(f"{prefix}{f.name}")) for f in fields}
-    )
-    return df.drop(*helpers)
+                {ok: F.col(ok) & good, pos: p + F.coalesce(F.col(brs), F.lit(0)),
+                 f"{prefix}_pr{i}": good & (F.col(br) != field.null_branch)}
+            ).drop(br, brs)
+            present = F.col(f"{prefix}_pr{i}")
+            p = F.col(pos)
+        df = _decode_value(df, field, i, prefix, binary_col, h, n, present, out, check_utf8)
+        if field.nullable:
+            df = df.drop(f"{prefix}_pr{i}")
+    return df
 
 
-def _decode_value(df, field, i, prefix, binary_col, present, out, helpers, check_utf8):
-    """Decode one value of ``field`` at the current position, if ``present``."""
-    hx, ln, pos, ok = f"{prefix}_hex", f"{prefix}_len", f"{prefix}_pos", f"{prefix}ok"
-    h, n, p = F.col(hx), F.col(ln), F.col(pos)
+def _decode_value(df, field, i, prefix, binary_col, h, n, present, out, check_utf8):
+    """Decode one value of ``field`` at the current position when ``present``."""
+    pos, ok = f"{prefix}_pos", f"{prefix}ok"
+    p = F.col(pos)
     t = field.type
     if t == "null":
-        return df.withColumn(out, F.lit(None)), helpers
-    if t in ("string", "bytes"):
-        lcol, scol = f"{prefix}_l{i}", f"{prefix}_s{i}"
-        df = _with_varint(df, h, p, INT_VARINT_BYTES, lcol, scol, helpers, when=present)
-        helpers += [lcol, scol]
-        L, S = F.col(lcol), F.col(scol)
-        fcol = f"{prefix}_f{i}"
-        df = df.withColumn(fcol, F.coalesce(S.isNotNull() & (L >= 0) & (p + S + L - 1 <= n), F.lit(False)))
-        helpers.append(fcol)
-        fits = F.col(fcol)
-        body = F.col(binary_col).substr(p + S, L)
-        value = body.cast("string") if t == "string" else body
-        good = fits
-        if t == "string" and check_utf8:
-            good = fits & F.is_valid_utf8(F.when(fits, value))
-        df = df.withColumns(
-            {
-                out: F.when(present & fits, value),
-                ok: F.col(ok) & (~present | F.coalesce(good, F.lit(False))),
-            }
-        )
-        return df.withColumn(
-            pos, p + F.when(present & fits, S + L).otherwise(F.lit(0))
-        ), helpers
-    if t in ("int", "long"):
-        max_bytes = INT_VARINT_BYTES if t == "int" else LONG_VARINT_BYTES
-        scol = f"{prefix}_s{i}"
-        df = _with_varint(df, h, p, max_bytes, out, scol, helpers, when=present)
-        helpers.append(scol)
-        good = F.col(scol).isNotNull()
-        if t == "int":
-            good = good & F.col(out).between(-(2**31), 2**31 - 1)
-            df = df.withColumn(out, F.when(good, F.col(out).cast("int")))
-        df = df.withColumns(
+        return df.withColumn(out, F.lit(None))
+    if t in ("string", "bytes", "int", "long"):
+        lc, sc = f"{prefix}_l{i}", f"{prefix}_s{i}"
+        max_bytes = LONG_VARINT_BYTES if t == "long" else INT_VARINT_BYTES
+        df = with_varint(df, h, p, max_bytes, lc, sc, when=present)
+        L, S = F.col(lc), F.col(sc)
+        if t in ("int", "long"):
+            good = S.isNotNull()
+            v = L
+            if t == "int":
+                good = good & L.between(-(2**31), 2**31 - 1)
+                v = L.cast("int")
+            adv = F.coalesce(S, F.lit(0))
+        else:
+            good = S.isNotNull() & (L >= 0) & (p + S + L - 1 <= n)
+            body = F.col(binary_col).substr(p + S, L)
+            v = body.cast("string") if t == "string" else body
+            if t == "string" and check_utf8:
+                good = good & F.is_valid_utf8(F.when(good, v))
+            adv = F.when(good, S + L).otherwise(F.lit(0))
+        good = F.coalesce(good, F.lit(False))
+        return df.withColumns(
             {
-                ok: F.col(ok) & (~present | F.coalesce(good, F.lit(False))),
-                pos: p + F.when(present, F.coalesce(F.col(scol), F.lit(0))).otherwise(F.lit(0)),
+                out: F.when(present & good, v),
+                ok: F.col(ok) & (~present | good),
+                pos: p + F.when(present, adv).otherwise(F.lit(0)),
             }
-        )
-        return df, helpers
+        ).drop(lc, sc)
     if t == "boolean":
         b = byte_at(h, p)
-        good = b.isin(0, 1)
-        df = df.withColumns(
+        good = F.coalesce(b.isin(0, 1), F.lit(False))
+        return df.withColumns(
             {
                 out: F.when(present & good, b == 1),
-                ok: F.col(ok) & (~present | F.coalesce(good, F.lit(False))),
+                ok: F.col(ok) & (~present | good),
+                pos: p + F.when(present, F.lit(1)).otherwise(F.lit(0)),
             }
         )
-        return df.withColumn(pos, p + F.when(present, F.lit(1)).otherwise(F.lit(0))), helpers
     width = 4 if t == "float" else 8
     fits = p + (width - 1) <= n
-    lo, hi = f"{prefix}_lo{i}", f"{prefix}_hi{i}"
-    df = df.withColumns({lo: uint_le(h, p, 4), hi: uint_le(h, p + 4, 4) if width == 8 else F.lit(None)})
-    helpers += [lo, hi]
     if t == "float":
-        value = float_from_bits(F.col(lo))
+        value = float_from_bits(uint_le(h, p, 4))
     else:
-        value = double_from_bits(F.col(hi), F.col(lo))
-    df = df.withColumns(
+        value = double_from_bits(uint_le(h, p + 4, 4), uint_le(h, p, 4))
+    return df.withColumns(
         {
             out: F.when(present & fits, value),
             ok: F.col(ok) & (~present | fits),
+            pos: p + F.when(present, F.lit(width)).otherwise(F.lit(0)),
         }
     )
-    return df.withColumn(pos, p + F.when(present, F.lit(width)).otherwise(F.lit(0))), helpers
 
 
 # ---------------------------------------------------------------------------

@@ -114,6 +114,8 @@ def validate_frames(
     columns: list[str] | None = None,
     *,
     metrics_name: str | None = None,
+    streaming: bool = False,
+    dedup_horizon: str = "1 hour",
 ) -> DataFrame:
     """Classify and decode every distinct message.
 
@@ -121,13 +123,15 @@ def validate_frames(
     these, so keep ``topic``, ``partition`` and ``offset``): topic, partition,
     offset, arrived_at, key, value (raw frame), schema_id, reason, name,
     timestamp (text), reading (float), unit, ts (UTC instant).
+
+    On a stream (``streaming``) copies are removed within ``dedup_horizon`` of
+    broker time, so the deduplication state stays bounded; keep ``arrived_at``.
     """
     df = frame_header(messages).withColumn(
         "layout", registry.layout_index(F.concat(F.col("topic"), F.lit("-value")), F.col("schema_id"))
     )
     names = list(READING_FIELDS)
-    for i, layout in enumerate(registry.layouts):
-        df = avro.decode_record(df, layout, "value", 6, f"_l{i}_")
+    df = avro.decode_layouts(df, registry.layouts, "value", 6, "_l")
     chosen: dict[str, Column] = {}
     for field, typ in READING_FIELDS.items():
         expr = F.lit(None).cast(typ)
@@ -169,6 +173,10 @@ def validate_frames(
         metrics_name or f"frames_{uuid.uuid4().hex[:8]}",
         F.count(F.lit(1)).alias("messages"),
     )
+    if streaming:
+        return df.withWatermark("arrived_at", dedup_horizon).dropDuplicatesWithinWatermark(
+            ["topic", "partition", "offset"]
+        )
     return df.distinct()
 
 
