@@ -162,7 +162,7 @@ def with_varint(df: DataFrame, hex_col: Column, pos: Column, max_bytes: int, val
     value, size = varint_from_bytes([F.col(c) for c in byte_cols])
     if when is not None:
         value, size = F.when(when, value), F.when(when, size)
-    return df.withColumns({value_col: value, size_col: size}).drop(*byte_cols)
+    return df.withColumns({value_col: value, size_col: size})
 
 
 def _common_prefix(layouts) -> int:
@@ -200,8 +200,8 @@ def decode_layouts(
         names = {f.name: F.col(f"{shared}{f.name}") for f in layout[:k]}
         names.update({f.name: F.col(f"{p}{f.name}") for f in layout[k:]})
         df = df.withColumns({f"{p}{n}": F.when(F.col(f"{p}ok"), c) for n, c in names.items()})
-        df = df.drop(f"{p}_pos")
-    return df.drop(*[c for c in df.columns if c.startswith(shared)])
+    helpers = [c for c in df.columns if c.startswith(shared) or (c.startswith(prefix) and "__" in c)]
+    return df.drop(*helpers)
 
 
 def decode_record(
@@ -227,7 +227,7 @@ def decode_record(
     ok = f"{prefix}ok"
     df = df.withColumn(ok, F.coalesce(F.col(ok) & end_ok, F.lit(False)))
     df = df.withColumns({f"{prefix}{f.name}": F.when(F.col(ok), F.col(f"{prefix}{f.name}")) for f in fields})
-    return df.drop(f"{prefix}_hex", f"{prefix}_len", f"{prefix}_pos")
+    return df.drop(*[c for c in df.columns if c.startswith(prefix + "_")])
 
 
 def _end_ok(pos: Column, n: Column, exact_end: bool) -> Column:
@@ -265,12 +265,10 @@ def _decode_fields(df, fields, binary_col, prefix, check_utf8, hex_from=None):
             df = df.withColumns(
                 {ok: F.col(ok) & good, pos: p + F.coalesce(F.col(brs), F.lit(0)),
                  f"{prefix}_pr{i}": good & (F.col(br) != field.null_branch)}
-            ).drop(br, brs)
+            )
             present = F.col(f"{prefix}_pr{i}")
             p = F.col(pos)
         df = _decode_value(df, field, i, prefix, binary_col, h, n, present, out, check_utf8)
-        if field.nullable:
-            df = df.drop(f"{prefix}_pr{i}")
     return df
 
 
@@ -307,7 +305,7 @@ def _decode_value(df, field, i, prefix, binary_col, h, n, present, out, check_ut
                 ok: F.col(ok) & (~present | good),
                 pos: p + F.when(present, adv).otherwise(F.lit(0)),
             }
-        ).drop(lc, sc)
+        )
     if t == "boolean":
         b = byte_at(h, p)
         good = F.coalesce(b.isin(0, 1), F.lit(False))

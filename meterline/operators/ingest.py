@@ -108,29 +108,16 @@ def frame_header(messages: DataFrame) -> DataFrame:
     )
 
 
-def validate_frames(
-    messages: DataFrame,
-    registry: Registry,
-    columns: list[str] | None = None,
-    *,
-    metrics_name: str | None = None,
-    streaming: bool = False,
-    dedup_horizon: str = "1 hour",
-) -> DataFrame:
-    """Classify and decode every distinct message.
+def decode_frames(messages: DataFrame, registry: Registry) -> DataFrame:
+    """The per-message projection of ``validate_frames``, before copies are removed.
 
-    Output columns (choose with ``columns``; copies are removed over exactly
-    these, so keep ``topic``, ``partition`` and ``offset``): topic, partition,
-    offset, arrived_at, key, value (raw frame), schema_id, reason, name,
-    timestamp (text), reading (float), unit, ts (UTC instant).
-
-    On a stream (``streaming``) copies are removed within ``dedup_horizon`` of
-    broker time, so the deduplication state stays bounded; keep ``arrived_at``.
+    Adds reason, name, timestamp, reading, unit and ts to every message. Only
+    projections: a filter on a message column (``topic``) placed above it is
+    still pushed down to the scan. Build it once and reuse it.
     """
     df = frame_header(messages).withColumn(
         "layout", registry.layout_index(F.concat(F.col("topic"), F.lit("-value")), F.col("schema_id"))
     )
-    names = list(READING_FIELDS)
     df = avro.decode_layouts(df, registry.layouts, "value", 6, "_l")
     chosen: dict[str, Column] = {}
     for field, typ in READING_FIELDS.items():
@@ -153,7 +140,7 @@ def validate_frames(
         .otherwise("ok")
     )
     decoded = F.col("reason").isin("ok", "bad_timestamp")
-    df = df.withColumn("reason", reason).select(
+    return df.withColumn("reason", reason).select(
         "topic",
         "partition",
         "offset",
@@ -162,9 +149,39 @@ def validate_frames(
         "value",
         "schema_id",
         "reason",
-        *[F.when(decoded, F.col(f"_{k}")).alias(k if k != "value" else "reading") for k in names],
+        *[F.when(decoded, F.col(f"_{k}")).alias(k if k != "value" else "reading") for k in READING_FIELDS],
         F.when(F.col("reason") == "ok", F.col("ts")).alias("ts"),
     )
+
+
+def validate_frames(
+    messages: DataFrame,
+    registry: Registry,
+    columns: list[str] | None = None,
+    *,
+    metrics_name: str | None = None,
+    streaming: bool = False,
+    dedup_horizon: str = "1 hour",
+    decoded: DataFrame | None = None,
+    topics=None,
+) -> DataFrame:
+    """Classify and decode every distinct message.
+
+    Output columns (choose with ``columns``; copies are removed over exactly
+    these, so keep ``topic``, ``partition`` and ``offset``): topic, partition,
+    offset, arrived_at, key, value (raw frame), schema_id, reason, name,
+    timestamp (text), reading (float), unit, ts (UTC instant).
+
+    ``decoded`` is a prebuilt ``decode_frames`` of the same messages (its plan
+    is large; building it once saves planning time). ``topics`` limits the
+    topics; the filter reaches the scan.
+
+    On a stream (``streaming``) copies are removed within ``dedup_horizon`` of
+    broker time, so the deduplication state stays bounded; keep ``arrived_at``.
+    """
+    df = decoded if decoded is not None else decode_frames(messages, registry)
+    if topics is not None:
+        df = df.where(F.col("topic").isin(list(topics)))
     if columns is not None:
         df = df.select(*columns)
     # The observe node records counts per run and keeps filters on decoded
@@ -180,25 +197,30 @@ def validate_frames(
     return df.distinct()
 
 
-def readings(messages: DataFrame, registry: Registry, topics=None, extra: list[str] | None = None) -> DataFrame:
+def readings(
+    messages: DataFrame, registry: Registry, topics=None, extra: list[str] | None = None,
+    decoded: DataFrame | None = None,
+) -> DataFrame:
     """Typed readings: one row per distinct message whose frame is ok.
 
     Columns: topic, partition, offset, name, ts, value (float, NaN kept),
     arrived_at, plus ``extra`` columns from ``validate_frames``.
     """
     cols = ["topic", "partition", "offset", "arrived_at", "reason", "name", "reading", "ts"] + list(extra or [])
-    v = validate_frames(select_topics(messages, topics), registry, cols)
+    v = validate_frames(messages, registry, cols, decoded=decoded, topics=topics)
     return v.where(F.col("reason") == "ok").drop("reason").withColumnRenamed("reading", "value")
 
 
-def decoded_records(messages: DataFrame, registry: Registry, topics=None) -> DataFrame:
+def decoded_records(
+    messages: DataFrame, registry: Registry, topics=None, decoded: DataFrame | None = None
+) -> DataFrame:
     """Distinct messages whose frame and payload decode (reason ok or bad_timestamp).
 
     Columns: topic, partition, offset, arrived_at, schema_id, name, timestamp
     (text as sent), value (float), unit.
     """
     cols = ["topic", "partition", "offset", "arrived_at", "schema_id", "reason", "name", "timestamp", "reading", "unit"]
-    v = validate_frames(select_topics(messages, topics), registry, cols)
+    v = validate_frames(messages, registry, cols, decoded=decoded, topics=topics)
     return (
         v.where(F.col("reason").isin("ok", "bad_timestamp"))
         .drop("reason")
@@ -206,10 +228,10 @@ def decoded_records(messages: DataFrame, registry: Registry, topics=None) -> Dat
     )
 
 
-def rejects(messages: DataFrame, registry: Registry, topics=None) -> DataFrame:
+def rejects(messages: DataFrame, registry: Registry, topics=None, decoded: DataFrame | None = None) -> DataFrame:
     """Distinct messages that cannot become readings, with reason and raw bytes."""
     cols = ["topic", "partition", "offset", "reason", "key", "value", "arrived_at"]
-    v = validate_frames(select_topics(messages, topics), registry, cols)
+    v = validate_frames(messages, registry, cols, decoded=decoded, topics=topics)
     return v.where(F.col("reason") != "ok")
 
 
