@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import chat_format, decontaminate, host_rules, language_crf, line_dedup, mixing, sharding, warc_chunks
+from . import chat_format, decontaminate, host_rules, language_crf, line_dedup, mixing, sharding, shingle_join, warc_chunks
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,3 +92,8 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), language_crf.detect_language(F.col("text"), model).alias("found")
     )
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.switches")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return shingle_join.near_duplicates(read_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")

@@ -152,7 +152,7 @@ def fit(texts: list[str], languages: list[str], training: Training = Training())
     names = sorted(set(languages))
     label = {name: i for i, name in enumerate(names)}
     rng = np.random.default_rng(training.seed)
-    scan = next(textscan.scans(pa.array(texts), 1 << 40))
+    scan = next(textscan.scans(pa.array(texts), 1 << 40, len(texts)))
     found, first = features(scan)
     by_language = [[i for i, g in enumerate(languages) if g == name and first[i + 1] > first[i]] for name in names]
     by_language = [rows for rows in by_language if rows]
@@ -222,7 +222,7 @@ PREDICTION = T.StructType([
 
 def _groups(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive rows of about ``GROUP_BYTES``, whose words are labelled together."""
-    for scan in textscan.scans(texts, GROUP_BYTES):
+    for scan in textscan.scans(texts, GROUP_BYTES, len(texts)):
         yield texts[scan.first_row : scan.first_row + len(scan)]
 
 

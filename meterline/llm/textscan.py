@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 21
+SLICE_ROWS = 4096
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -78,8 +79,8 @@ class Scan:
         return mix((sums[end] - sums[start]) * _power(_BASE_INVERSE, len(sums))[start] + (end - start).astype(np.uint64))
 
 
-def scans(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Scan]:
-    """Slices of whole rows of about ``slice_bytes`` (one longer row is a slice of its own)."""
+def scans(column: pa.Array, slice_bytes: int = SLICE_BYTES, slice_rows: int = SLICE_ROWS) -> Iterator[Scan]:
+    """Slices of whole rows of up to ``slice_bytes`` (one longer row is a slice of its own)."""
     column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
         return
@@ -88,7 +89,8 @@ def scans(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Scan]:
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     lo = 0
     while lo < len(column):
-        hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + slice_bytes, "right")) - 1)
+        hi = int(np.searchsorted(offsets, offsets[lo] + slice_bytes, "right")) - 1
+        hi = min(max(lo + 1, hi), lo + slice_rows)
         yield Scan(lo, offsets[lo : hi + 1] - offsets[lo], data[offsets[lo] : offsets[hi]])
         lo = hi
 
