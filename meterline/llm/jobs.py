@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import chat_format, decontaminate, host_rules, language_crf, line_dedup, mixing, sharding, shingle_join, warc_chunks
+from . import chat_format, decontaminate, host_rules, language_crf, line_dedup, mixing, repeats, sharding, shingle_join, warc_chunks
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +97,9 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that each document belongs to."""
     return shingle_join.near_duplicates(read_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from each document because the passage stands in an earlier one."""
+    cut = repeats.remove_repeats(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
