@@ -34,8 +34,8 @@ from . import textscan
 LENGTH = 100
 GRAM = 32
 REACH = LENGTH - GRAM  # how far a string with an anchor can begin before it
-BUCKET_ANCHORS = 2_000_000
-BUCKET_TEXTS = 12_000
+BUCKET_ANCHORS = 1_000_000
+BUCKET_TEXTS = 3_000
 NO_DOCUMENT = np.iinfo(np.int64).min
 
 U = np.uint64

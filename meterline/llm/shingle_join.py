@@ -35,7 +35,7 @@ from .components import components
 
 WIDTH = 5
 SIMILARITY = 80
-BUCKET_KEYS = 3_000_000
+BUCKET_KEYS = 1_000_000
 SKETCH_WORDS = 8
 
 U = np.uint64
@@ -269,7 +269,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     total = classes.agg(F.sum("n")).first()[0] or 0
     shared = stored(
-        documents.select("text").mapInArrow(_packed_keys(1 + total // (2 * BUCKET_KEYS)), "bucket long, keys binary, who binary, names binary")
+        documents.select("text").mapInArrow(_packed_keys(1 + total // (3 * BUCKET_KEYS)), "bucket long, keys binary, who binary, names binary")
         .groupBy("bucket").applyInArrow(_shared_segments, "key long, cls long, hub long"),
         "shared-segments",
     )
