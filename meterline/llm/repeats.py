@@ -32,7 +32,7 @@ from ..session import stored
 from . import textscan
 
 LENGTH = 100
-GRAM = 32
+GRAM = 48
 REACH = LENGTH - GRAM  # how far a string with an anchor can begin before it
 BUCKET_ANCHORS = 1_000_000
 BUCKET_TEXTS = 3_000
@@ -93,7 +93,7 @@ def _packed_anchors(buckets: int):
                 a, b = scan.offsets[row], scan.offsets[row + 1]
                 begin, end = np.maximum(at - REACH, a), np.minimum(at + LENGTH, b)
                 around = textscan.Scan.span_hash(sums, begin, end) + textscan.mix((at - begin).astype(np.uint64))
-                gram = textscan.Scan.span_hash(sums, at, at + GRAM)
+                gram = textscan.mix(textscan.Scan.span_hash(sums, at, at + GRAM))  # anchors' own hashes are all small
                 parts.append((gram, around, row + scan.first_row, at - a))
                 size[scan.first_row : scan.first_row + len(scan)] = np.diff(scan.offsets)
             if not parts:
@@ -234,7 +234,7 @@ def _packed_texts(buckets: int):
                 row = np.repeat(np.arange(len(rows)), n)
                 at = asked[first[rows[0]] : first[rows[-1] + 1]] + scan.offsets[row]
                 begin, end = np.maximum(at - REACH, scan.offsets[row]), np.minimum(at + LENGTH, scan.offsets[row + 1])
-                gram = textscan.Scan.span_hash(scan.running_hash(), at, at + GRAM)
+                gram = textscan.mix(textscan.Scan.span_hash(scan.running_hash(), at, at + GRAM))
                 bucket = (((gram >> U(32)) * U(buckets)) >> U(32)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 for k, m in _runs(bucket[order]):
