@@ -28,7 +28,7 @@ from . import textscan
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_REPEATS = 3.0
 BUCKET_WORDS = 4_000_000
-BUCKET_ROWS = 100_000
+BUCKET_ROWS = 2_000
 FAN_IN = 10_000
 
 

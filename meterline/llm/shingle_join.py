@@ -254,8 +254,8 @@ def _verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
-    """Every row's doc_id, text_hash, n_shingles, cls (null without words) and component_id,
-    the smallest doc_id that it reaches by links."""
+    """Every row's doc_id, text_hash, n_shingles, component (a number for its group; null
+    without words) and component_id, the smallest doc_id that it reaches by links."""
     described = stored(
         documents.select("doc_id", F.xxhash64("text").alias("text_hash"), describe("text").alias("d"))
         .select("doc_id", "text_hash", "d.*"),
@@ -306,21 +306,22 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     placed = described.join(roots.withColumnRenamed("node", "cls"), "cls", "left").withColumn("root", F.coalesce("root", "cls"))
     smallest = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return placed.join(smallest, "root", "left").select(
-        "doc_id", "text_hash", F.col("n").alias("n_shingles"), "cls", F.coalesce("smallest", "doc_id").alias("component_id")
+        "doc_id", "text_hash", F.col("n").alias("n_shingles"), F.col("root").alias("component"),
+        F.coalesce("smallest", "doc_id").alias("component_id"),
     )
 
 
 def one_per_group(documents: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, with all its columns as they were.
 
-    The one with the smallest id stays; of rows with that id, one. Documents without
+    The one with the smallest id stays (a null id comes last); of rows with that id, one. Documents without
     words all stay.
     """
     grouped = stored(near_duplicates(documents), "near-duplicates")
-    worded = grouped.where("cls is not null")
-    first = worded.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("k"))
+    worded = grouped.where("component is not null")
+    first = worded.groupBy("component").agg(F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "text_hash")).alias("k"))
     kept = stored(
-        grouped.where("cls is null").select("doc_id", "text_hash", F.lit(False).alias("repeats")).distinct().unionByName(
+        grouped.where("component is null").select("doc_id", "text_hash", F.lit(False).alias("repeats")).distinct().unionByName(
             first.select("k.*").join(
                 worded.groupBy("doc_id", "text_hash").agg((F.count(F.lit(1)) > 1).alias("repeats"))
                 .select(F.col("doc_id").alias("_d"), F.col("text_hash").alias("_h"), "repeats"),
