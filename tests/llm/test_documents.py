@@ -204,8 +204,8 @@ def test_mix(spark, docs, none, monkeypatch):
     for r in got:
         share = r.target / r.source_size
         assert int(share) <= r.copies <= int(share) + 1
-        by[r.target][0] += r.size * r.copies
-        by[r.target][1] = r.target
+        by[r.source_size][0] += r.size * r.copies
+        by[r.source_size][1] = r.target
     assert all(abs(taken - target) <= 60 for taken, target in by.values())
     again = mixing.mix(spark.createDataFrame(rows, SCHEMA).repartition(7), carry=False)
     assert counted(again, "doc_id", "copies") == Counter((r.doc_id, r.copies) for r in got)
