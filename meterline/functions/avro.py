@@ -1,17 +1,10 @@
-"""Avro binary encoding of flat records, expressed as Spark column expressions.
+"""Avro binary encoding of flat records.
 
-Spark's own ``from_avro``/``to_avro`` need the external Avro package, which is
-not always deployed. Sensor records are flat (primitive fields and
-``[null, T]`` unions), so their binary form can be decoded and encoded with
-built-in functions only: the work stays in the JVM, inside whole-stage codegen,
-and scales with the cluster like any projection.
-
-Bytes are addressed through the upper-case hex text of a binary column: byte
-``p`` (1-based) is ``conv(substring(hex, 2p-1, 2), 16, 10)``.
-
-Decoding is staged: each field adds a few columns and the next field's start
-position depends on them. Catalyst does not inline expensive expressions that
-are referenced more than once, so the stages stay small.
+Spark's own ``from_avro``/``to_avro`` need the external Avro package, which is not always
+deployed. Sensor records are flat: primitive fields and ``[null, T]`` unions. Decoding
+reads a whole Arrow batch of messages at once, field by field, with one array operation
+for all messages where a row-by-row decoder has a step. Encoding is built from Spark's own
+functions.
 """
 
 from __future__ import annotations
@@ -19,14 +12,23 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-SUPPORTED_TYPES = ("null", "boolean", "int", "long", "float", "double", "bytes", "string")
+# Spark type of each number type, and its binary form.
+NUMBERS = {
+    "int": (T.LongType(), "<i8"),
+    "long": (T.LongType(), "<i8"),
+    "float": (T.FloatType(), "<f4"),
+    "double": (T.DoubleType(), "<f8"),
+}
+SUPPORTED_TYPES = ("null", "string", *NUMBERS)
 
-# Largest number of bytes a zigzag varint may take for an Avro int and long.
-INT_VARINT_BYTES = 5
-LONG_VARINT_BYTES = 10
+MAX_VARINT_BYTES = 10
+LENGTH_VARINT_BYTES = 5
 
 
 @dataclass(frozen=True)
@@ -74,261 +76,138 @@ def parse_record_schema(text: str) -> tuple[AvroField, ...]:
 
 
 # ---------------------------------------------------------------------------
-# byte access
-
-
-def byte_at(hex_col: Column, pos: Column) -> Column:
-    """Unsigned value of byte ``pos`` (1-based) of the binary whose hex text is ``hex_col``.
-
-    Null when ``pos`` lies past the end.
-    """
-    two = hex_col.substr(pos * 2 - 1, F.lit(2))
-    return F.when(F.length(two) == 2, F.conv(two, 16, 10).cast("int"))
+# decoding
 
 
 def uint_be(hex_col: Column, pos: Column | int, n_bytes: int) -> Column:
-    """Unsigned big-endian integer of ``n_bytes`` (at most 7) bytes starting at ``pos``."""
+    """Unsigned big-endian integer of ``n_bytes`` (at most 7) bytes of the binary whose hex
+    text is ``hex_col``, starting at byte ``pos`` (1-based); null past the end."""
     pos = F.lit(pos) if isinstance(pos, int) else pos
     text = hex_col.substr(pos * 2 - 1, F.lit(2 * n_bytes))
     return F.when(F.length(text) == 2 * n_bytes, F.conv(text, 16, 10).cast("long"))
 
 
-def uint_le(hex_col: Column, pos: Column, n_bytes: int) -> Column:
-    """Unsigned little-endian integer of ``n_bytes`` (at most 7) bytes starting at ``pos``."""
-    pairs = [hex_col.substr((pos + k) * 2 - 1, F.lit(2)) for k in reversed(range(n_bytes))]
-    text = F.concat(*pairs)
-    return F.when(F.length(text) == 2 * n_bytes, F.conv(text, 16, 10).cast("long"))
-
-
-def float_from_bits(bits: Column) -> Column:
-    """IEEE 754 single precision value of a 32-bit pattern held in a long.
-
-    Exact: every float is a small integer times a power of two, both exact in
-    double arithmetic, and the final cast to float loses nothing.
+class _Batch:
+    """A batch of binary values read side by side, each at a position of its own."""
+
+    def __init__(self, values: pa.Array, start: int):
+        values = values.cast(pa.large_binary()).fill_null(b"")
+        _, offsets, data = values.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
+        # Padding lets a read begin anywhere up to the last value's end.
+        body = np.frombuffer(data, np.uint8)[: offsets[-1]] if data is not None else np.zeros(0, np.uint8)
+        self.data = np.concatenate((body, np.zeros(16, np.uint8)))
+        self.pos, self.end = offsets[:-1] + start - 1, offsets[1:]
+        self.ok = self.pos <= self.end
+
+    def varint(self, rows: np.ndarray) -> np.ndarray:
+        """Zigzag varint of each of ``rows``; rows where it is cut short or too long are not ok."""
+        raw, open_ = np.zeros(len(self.pos), np.uint64), rows & self.ok
+        done = ~open_
+        for k in range(MAX_VARINT_BYTES):
+            at = self.pos + k
+            open_ = open_ & (at < self.end)
+            byte = self.data[np.where(open_, at, 0)]
+            raw[open_] |= (byte[open_] & 0x7F).astype(np.uint64) << np.uint64(7 * k)
+            last = open_ & (byte < 128)
+            self.pos = np.where(last, at + 1, self.pos)
+            done |= last
+            open_ = open_ & ~last
+            if not open_.any():
+                break
+        self.ok &= done
+        return (raw >> np.uint64(1)).astype(np.int64) ^ -(raw & np.uint64(1)).astype(np.int64)
+
+    def fixed(self, rows: np.ndarray, kind: str) -> np.ndarray:
+        """Little-endian number of each of ``rows``."""
+        width = np.dtype(kind).itemsize
+        self.ok &= ~rows | (self.pos + width <= self.end)
+        use = rows & self.ok
+        at = np.where(use, self.pos, 0)
+        self.pos = np.where(use, self.pos + width, self.pos)
+        return self.data[at[:, None] + np.arange(width)].view(kind).ravel()
+
+    def text(self, rows: np.ndarray, check_utf8: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Begin and length of the text of each of ``rows``."""
+        size = self.varint(rows)
+        self.ok &= ~rows | ((size >= 0) & (size <= self.end - self.pos))
+        begin, size = self.pos, np.where(rows & self.ok, size, 0)
+        self.pos = begin + size
+        if check_utf8 and (self.data >= 128).any():
+            high = np.concatenate(([0], np.cumsum(self.data >= 128)))
+            for i in np.flatnonzero(high[np.minimum(self.pos, len(self.data))] > high[np.minimum(begin, len(self.data))]):
+                try:
+                    self.data[begin[i] : begin[i] + size[i]].tobytes().decode()
+                except UnicodeDecodeError:
+                    self.ok[i] = False
+        return begin, size
+
+    def texts(self, begin: np.ndarray, size: np.ndarray, valid: np.ndarray) -> pa.Array:
+        size = np.where(valid, size, 0)
+        offsets = np.concatenate(([0], np.cumsum(size)))
+        data = self.data[np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], size)]
+        mask = pa.py_buffer(np.packbits(valid, bitorder="little"))
+        return pa.StringArray.from_buffers(len(size), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data), mask)
+
+
+def _decoder(layouts, names: dict[str, str], start: int, exact_end: bool, check_utf8: bool):
+    def decode(values: pa.Array, layout: pa.Array) -> pa.Array:
+        batch = _Batch(values, start)
+        chosen = layout.fill_null(-1).to_numpy(zero_copy_only=False)
+        batch.ok &= (chosen >= 0) & ~values.is_null().to_numpy(zero_copy_only=False)
+        n = len(values)
+        found = {name: (np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n, bool)) if kind == "string"
+                 else (np.zeros(n, np.dtype(NUMBERS[kind][1])), np.zeros(n, bool)) for name, kind in names.items()}
+        for i, fields in enumerate(layouts):
+            rows = chosen == i
+            for field in fields:
+                here = rows.copy()
+                if field.nullable:
+                    branch = batch.varint(rows)
+                    batch.ok &= ~rows | (branch == 0) | (branch == 1)
+                    here &= branch != field.null_branch
+                if field.type == "null":
+                    continue
+                if field.type == "string":
+                    got = batch.text(here, check_utf8)
+                else:
+                    got = (batch.varint(here) if field.type in ("int", "long") else batch.fixed(here, NUMBERS[field.type][1]),)
+                for column, part in zip(found[field.name], (*got, here)):
+                    column[here] = part[here]
+        ok = batch.ok & ((batch.pos == batch.end) if exact_end else True)
+        columns = [
+            batch.texts(c[0], c[1], c[2] & ok) if names[name] == "string" else pa.array(c[0], mask=~(c[1] & ok))
+            for name, c in found.items()
+        ]
+        return pa.StructArray.from_arrays([*columns, pa.array(ok)], [*names, "ok"])
+
+    return decode
+
+
+def decode(value: Column, layout: Column, layouts, start: int, *, exact_end: bool = True, check_utf8: bool = True) -> Column:
+    """Decode one Avro datum from byte ``start`` of each value, under ``layouts[layout]``.
+
+    Returns a struct of all the layouts' fields and ``ok``: whether the datum is complete,
+    every string is valid UTF-8 (if ``check_utf8``) and, with ``exact_end``, no bytes are
+    left over. Fields are null unless ok; so are those that a layout lacks. A null layout
+    or value is not ok.
     """
-    sign = F.shiftright(bits, 31)
-    exp = F.shiftright(bits, 23).bitwiseAND(0xFF)
-    man = bits.bitwiseAND(0x7FFFFF)
-    mag = (
-        F.when(exp == 0, man * F.lit(2.0**-149))
-        .when(exp == 0xFF, F.when(man == 0, F.lit(float("inf"))).otherwise(F.lit(float("nan"))))
-        .otherwise((man + F.lit(1 << 23)) * F.pow(F.lit(2.0), exp - 150))
-    )
-    return F.when(sign == 1, -mag).otherwise(mag).cast("float")
+    names: dict[str, str] = {}
+    for field in (f for fields in layouts for f in fields if f.type != "null"):
+        if names.setdefault(field.name, field.type) != field.type:
+            raise ValueError(f"field {field.name!r} has different types in different schemas")
+    kinds = {"string": T.StringType()} | {k: v[0] for k, v in NUMBERS.items()}
+    result = T.StructType([T.StructField(n, kinds[t]) for n, t in names.items()] + [T.StructField("ok", T.BooleanType())])
+    # Not deterministic as far as Spark knows: else filters on decoded fields decode once more.
+    decoder = F.arrow_udf(_decoder(layouts, names, start, exact_end, check_utf8), result).asNondeterministic()
+    return decoder(value, layout)
 
 
-def double_from_bits(hi: Column, lo: Column) -> Column:
-    """IEEE 754 double from its high and low 32-bit halves (each held in a long)."""
-    sign = F.shiftright(hi, 31)
-    exp = F.shiftright(hi, 20).bitwiseAND(0x7FF)
-    man = hi.bitwiseAND(0xFFFFF) * F.lit(4294967296.0) + lo
-    mag = (
-        F.when(exp == 0, man * F.lit(2.0**-1074))
-        .when(exp == 0x7FF, F.when(man == 0, F.lit(float("inf"))).otherwise(F.lit(float("nan"))))
-        .otherwise((man + F.lit(2.0**52)) * F.pow(F.lit(2.0), exp - 1075))
-    )
-    return F.when(sign == 1, -mag).otherwise(mag).cast("double")
-
-
-def varint_at(hex_col: Column, pos: Column, max_bytes: int) -> tuple[Column, Column]:
-    """Zigzag varint at ``pos`` as (decoded long, byte count).
-
-    The count is null when the varint runs past the data or is longer than
-    ``max_bytes``. Use ``with_varint`` inside a staged decode: it materialises
-    the bytes first so that no byte expression is repeated.
-    """
-    return varint_from_bytes([byte_at(hex_col, pos + k) for k in range(max_bytes)])
-
-
-def varint_from_bytes(bs: list[Column]) -> tuple[Column, Column]:
-    """(decoded long, byte count) of the zigzag varint whose bytes are ``bs``."""
-    n = len(bs)
-    # Nested from the last byte: the first byte below 128 ends the varint.
-    size: Column = F.when(bs[-1] < 128, F.lit(n))
-    raw: Column = F.shiftleft(bs[-1].cast("long"), 7 * (n - 1))
-    for k in reversed(range(n - 1)):
-        low = F.shiftleft(bs[k].bitwiseAND(0x7F).cast("long"), 7 * k)
-        size = F.when(bs[k] < 128, F.lit(k + 1)).otherwise(size)
-        raw = F.when(bs[k] < 128, low).otherwise(low.bitwiseOR(raw))
-    return F.shiftrightunsigned(raw, 1).bitwiseXOR(-(raw.bitwiseAND(1))), size
-
-
-def with_varint(df: DataFrame, hex_col: Column, pos: Column, max_bytes: int, value_col: str, size_col: str,
-                when: Column | None = None) -> DataFrame:
-    """Add the varint at ``pos`` as ``value_col`` and its byte count as ``size_col``
-    (both null where ``when`` is false), in two projection stages."""
-    byte_cols = [f"{size_col}_b{k}" for k in range(max_bytes)]
-    df = df.withColumns({c: byte_at(hex_col, pos + k) for k, c in enumerate(byte_cols)})
-    value, size = varint_from_bytes([F.col(c) for c in byte_cols])
-    if when is not None:
-        value, size = F.when(when, value), F.when(when, size)
-    return df.withColumns({value_col: value, size_col: size})
-
-
-def _common_prefix(layouts) -> int:
-    n = 0
-    while all(len(l) > n for l in layouts) and len({l[n] for l in layouts}) == 1:
-        n += 1
-    return n
-
-
-def decode_layouts(
-    df: DataFrame,
-    layouts,
-    binary_col: str,
-    start: int,
-    prefix: str,
-    *,
-    exact_end: bool = True,
-    check_utf8: bool = True,
-) -> DataFrame:
-    """Decode ``binary_col`` from byte ``start`` under each of several layouts.
-
-    Adds ``{prefix}{i}_ok`` and ``{prefix}{i}_{field}`` for layout ``i``. The
-    fields the layouts share at their start are decoded once.
-    """
-    k = _common_prefix(layouts) if len(layouts) > 1 else 0
-    shared = f"{prefix}c_"
-    df = _begin(df, binary_col, start, shared)
-    df = _decode_fields(df, layouts[0][:k], binary_col, shared, check_utf8) if k else df
-    for i, layout in enumerate(layouts):
-        p = f"{prefix}{i}_"
-        df = df.withColumns({f"{p}_pos": F.col(f"{shared}_pos"), f"{p}ok": F.col(f"{shared}ok")})
-        df = _decode_fields(df, layout[k:], binary_col, p, check_utf8, hex_from=shared)
-        end_ok = _end_ok(F.col(f"{p}_pos"), F.col(f"{shared}_len"), exact_end)
-        df = df.withColumn(f"{p}ok", F.coalesce(F.col(f"{p}ok") & end_ok, F.lit(False)))
-        names = {f.name: F.col(f"{shared}{f.name}") for f in layout[:k]}
-        names.update({f.name: F.col(f"{p}{f.name}") for f in layout[k:]})
-        df = df.withColumns({f"{p}{n}": F.when(F.col(f"{p}ok"), c) for n, c in names.items()})
-    helpers = [c for c in df.columns if c.startswith(shared) or (c.startswith(prefix) and "__" in c)]
-    return df.drop(*helpers)
-
-
-def decode_record(
-    df: DataFrame,
-    fields: tuple[AvroField, ...],
-    binary_col: str,
-    start: int,
-    prefix: str,
-    *,
-    exact_end: bool = True,
-    check_utf8: bool = True,
-) -> DataFrame:
-    """Decode one Avro datum of layout ``fields`` from ``binary_col`` starting at byte ``start``.
-
-    Adds ``{prefix}{field}`` for every field and ``{prefix}ok``: true when the
-    datum is complete, every string is valid UTF-8 (if ``check_utf8``) and,
-    with ``exact_end``, no bytes are left over. Field columns are null when
-    ``ok`` is not true.
-    """
-    df = _begin(df, binary_col, start, prefix)
-    df = _decode_fields(df, fields, binary_col, prefix, check_utf8)
-    end_ok = _end_ok(F.col(f"{prefix}_pos"), F.col(f"{prefix}_len"), exact_end)
-    ok = f"{prefix}ok"
-    df = df.withColumn(ok, F.coalesce(F.col(ok) & end_ok, F.lit(False)))
-    df = df.withColumns({f"{prefix}{f.name}": F.when(F.col(ok), F.col(f"{prefix}{f.name}")) for f in fields})
-    return df.drop(*[c for c in df.columns if c.startswith(prefix + "_")])
-
-
-def _end_ok(pos: Column, n: Column, exact_end: bool) -> Column:
-    return (pos == n + 1) if exact_end else (pos <= n + 1)
-
-
-def _begin(df: DataFrame, binary_col: str, start: int, prefix: str) -> DataFrame:
-    return df.withColumns(
-        {
-            f"{prefix}_hex": F.hex(F.col(binary_col)),
-            f"{prefix}_len": F.octet_length(F.col(binary_col)),
-            f"{prefix}_pos": F.lit(start).cast("long"),
-            f"{prefix}ok": F.col(binary_col).isNotNull(),
-        }
-    )
-
-
-def _decode_fields(df, fields, binary_col, prefix, check_utf8, hex_from=None):
-    """Decode ``fields`` one after another, two projection stages per field at most.
-
-    Stage one reads the field's varint (length or union branch) at the
-    current position; stage two yields the value and moves the position.
-    """
-    src = hex_from or prefix
-    h, n = F.col(f"{src}_hex"), F.col(f"{src}_len")
-    pos, ok = f"{prefix}_pos", f"{prefix}ok"
-    for i, field in enumerate(fields):
-        p = F.col(pos)
-        out = f"{prefix}{field.name}"
-        present: Column = F.lit(True)
-        if field.nullable:
-            br, brs = f"{prefix}_br{i}", f"{prefix}_brs{i}"
-            df = with_varint(df, h, p, INT_VARINT_BYTES, br, brs)
-            good = F.coalesce(F.col(brs).isNotNull() & F.col(br).isin(0, 1), F.lit(False))
-            df = df.withColumns(
-                {ok: F.col(ok) & good, pos: p + F.coalesce(F.col(brs), F.lit(0)),
-                 f"{prefix}_pr{i}": good & (F.col(br) != field.null_branch)}
-            )
-            present = F.col(f"{prefix}_pr{i}")
-            p = F.col(pos)
-        df = _decode_value(df, field, i, prefix, binary_col, h, n, present, out, check_utf8)
-    return df
-
-
-def _decode_value(df, field, i, prefix, binary_col, h, n, present, out, check_utf8):
-    """Decode one value of ``field`` at the current position when ``present``."""
-    pos, ok = f"{prefix}_pos", f"{prefix}ok"
-    p = F.col(pos)
-    t = field.type
-    if t == "null":
-        return df.withColumn(out, F.lit(None))
-    if t in ("string", "bytes", "int", "long"):
-        lc, sc = f"{prefix}_l{i}", f"{prefix}_s{i}"
-        max_bytes = LONG_VARINT_BYTES if t == "long" else INT_VARINT_BYTES
-        df = with_varint(df, h, p, max_bytes, lc, sc, when=present)
-        L, S = F.col(lc), F.col(sc)
-        if t in ("int", "long"):
-            good = S.isNotNull()
-            v = L
-            if t == "int":
-                good = good & L.between(-(2**31), 2**31 - 1)
-                v = L.cast("int")
-            adv = F.coalesce(S, F.lit(0))
-        else:
-            good = S.isNotNull() & (L >= 0) & (p + S + L - 1 <= n)
-            body = F.col(binary_col).substr(p + S, L)
-            v = body.cast("string") if t == "string" else body
-            if t == "string" and check_utf8:
-                good = good & F.is_valid_utf8(F.when(good, v))
-            adv = F.when(good, S + L).otherwise(F.lit(0))
-        good = F.coalesce(good, F.lit(False))
-        return df.withColumns(
-            {
-                out: F.when(present & good, v),
-                ok: F.col(ok) & (~present | good),
-                pos: p + F.when(present, adv).otherwise(F.lit(0)),
-            }
-        )
-    if t == "boolean":
-        b = byte_at(h, p)
-        good = F.coalesce(b.isin(0, 1), F.lit(False))
-        return df.withColumns(
-            {
-                out: F.when(present & good, b == 1),
-                ok: F.col(ok) & (~present | good),
-                pos: p + F.when(present, F.lit(1)).otherwise(F.lit(0)),
-            }
-        )
-    width = 4 if t == "float" else 8
-    fits = p + (width - 1) <= n
-    if t == "float":
-        value = float_from_bits(uint_le(h, p, 4))
-    else:
-        value = double_from_bits(uint_le(h, p + 4, 4), uint_le(h, p, 4))
-    return df.withColumns(
-        {
-            out: F.when(present & fits, value),
-            ok: F.col(ok) & (~present | fits),
-            pos: p + F.when(present, F.lit(width)).otherwise(F.lit(0)),
-        }
-    )
+def decode_record(df: DataFrame, fields: tuple[AvroField, ...], binary_col: str, start: int, prefix: str, **checks) -> DataFrame:
+    """Add ``{prefix}ok`` and ``{prefix}{field}`` of every field, decoded as by ``decode``."""
+    df = df.withColumn(f"{prefix}_", decode(F.col(binary_col), F.lit(0), [fields], start, **checks))
+    names = [f.name for f in fields if f.type != "null"]
+    return df.withColumns({f"{prefix}{n}": F.col(f"{prefix}_")[n] for n in [*names, "ok"]}).drop(f"{prefix}_")
 
 
 # ---------------------------------------------------------------------------
@@ -343,7 +222,7 @@ def varint_hex(n: Column) -> Column:
     """Hex text of the zigzag varint of a non-negative int ``n`` (at most 2^31 - 1)."""
     z = n.cast("long") * 2
     parts = []
-    for k in range(INT_VARINT_BYTES):
+    for k in range(LENGTH_VARINT_BYTES):
         chunk = F.shiftright(z, 7 * k).bitwiseAND(0x7F)
         more = F.shiftright(z, 7 * (k + 1)) > 0
         byte = F.when(more, chunk.bitwiseOR(0x80)).otherwise(chunk)

@@ -16,15 +16,12 @@ A message source may deliver the same record twice (equal in every column);
 each distinct (topic, partition, offset) counts once. Producer retries have
 their own offsets and count as separate readings.
 
-Plan shape: a narrow projection (header, registry lookup, staged decode), an
-``observe`` node that records validation counts, then one hash aggregate that
-removes the copies. Filters on topics must be applied to the raw messages
-(``select_topics``) so that they reach the scan.
+Plan shape: a projection (header, registry join, one vectorised decode), then one hash
+aggregate that removes the copies.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -38,9 +35,6 @@ REASONS = ("short_frame", "bad_magic", "unknown_schema", "bad_payload", "bad_tim
 # Reading fields and their types; a field a schema lacks is null.
 READING_FIELDS = {"name": "string", "timestamp": "string", "value": "float", "unit": "string"}
 
-# Largest registry that is turned into literal lookup expressions.
-MAX_REGISTRY_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Registry:
@@ -49,32 +43,22 @@ class Registry:
     layouts: tuple[tuple[avro.AvroField, ...], ...]
     entries: dict[tuple[str, int], int]  # (subject, schema_id) -> index into layouts
 
-    def layout_index(self, subject: Column, schema_id: Column) -> Column:
-        """Layout index for a (subject, id) pair; null when it is not registered."""
-        if not self.entries:
-            return F.lit(None).cast("int")
-        kv = []
-        for (subj, sid), idx in sorted(self.entries.items()):
-            kv += [F.lit(f"{subj}\u0000{sid}"), F.lit(idx)]
-        lookup = F.create_map(*kv)
-        return F.try_element_at(lookup, F.concat(subject, F.lit("\u0000"), schema_id.cast("string")))
+    def with_layout(self, df: DataFrame) -> DataFrame:
+        """Add ``layout``: the index of the layout registered for a row's topic and schema_id,
+        null when there is none."""
+        rows = [(subject, schema_id, i) for (subject, schema_id), i in self.entries.items()]
+        table = df.sparkSession.createDataFrame(rows, "_subject string, _id long, layout int")
+        found = (F.concat("topic", F.lit("-value")) == F.col("_subject")) & (F.col("schema_id") == F.col("_id"))
+        return df.join(table, found, "left").drop("_subject", "_id")
 
 
 def load_registry(schema_versions: DataFrame) -> Registry:
     """Read the schema registry table (subject, schema_id, version, schema_json).
 
-    The registry is metadata of bounded size: its rows become literal lookup
-    expressions, so it is checked against ``MAX_REGISTRY_ROWS``. When a
-    (subject, id) pair has several versions, the highest one wins.
+    The registry holds a row for each change of a schema, whatever the number of messages.
+    When a (subject, id) pair has several versions, the highest one wins.
     """
-    rows = (
-        schema_versions.select("subject", "schema_id", "version", "schema_json")
-        .distinct()
-        .limit(MAX_REGISTRY_ROWS + 1)
-        .collect()
-    )
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise ValueError(f"schema registry has more than {MAX_REGISTRY_ROWS} rows")
+    rows = schema_versions.select("subject", "schema_id", "version", "schema_json").distinct().collect()
     best: dict[tuple[str, int], tuple[int, str]] = {}
     for r in rows:
         k = (r["subject"], int(r["schema_id"]))
@@ -109,33 +93,20 @@ def frame_header(messages: DataFrame) -> DataFrame:
 
 
 def decode_frames(messages: DataFrame, registry: Registry) -> DataFrame:
-    """The per-message projection of ``validate_frames``, before copies are removed.
-
-    Adds reason, name, timestamp, reading, unit and ts to every message. Only
-    projections: a filter on a message column (``topic``) placed above it is
-    still pushed down to the scan. Build it once and reuse it.
-    """
-    df = frame_header(messages).withColumn(
-        "layout", registry.layout_index(F.concat(F.col("topic"), F.lit("-value")), F.col("schema_id"))
-    )
-    df = avro.decode_layouts(df, registry.layouts, "value", 6, "_l")
-    chosen: dict[str, Column] = {}
-    for field, typ in READING_FIELDS.items():
-        expr = F.lit(None).cast(typ)
-        for i, layout in enumerate(registry.layouts):
-            if any(f.name == field for f in layout):
-                expr = F.when(F.col("layout") == i, F.col(f"_l{i}_{field}").cast(typ)).otherwise(expr)
-        chosen[field] = expr
-    payload_ok = F.lit(False)
-    for i in range(len(registry.layouts)):
-        payload_ok = F.when(F.col("layout") == i, F.col(f"_l{i}_ok")).otherwise(payload_ok)
-    df = df.withColumns({"payload_ok": payload_ok, **{f"_{k}": v for k, v in chosen.items()}})
-    df = df.withColumn("ts", parse_event_time(F.col("_timestamp")))
+    """The per-message part of ``validate_frames``, before copies are removed: adds reason,
+    name, timestamp, reading, unit and ts to every message."""
+    df = registry.with_layout(frame_header(messages))
+    df = df.withColumn("datum", avro.decode(F.col("value"), F.col("layout"), registry.layouts, 6))
+    known = {f.name for layout in registry.layouts for f in layout if f.type != "null"}
+    fields = {
+        k: (F.col(f"datum.{k}") if k in known else F.lit(None)).cast(t) for k, t in READING_FIELDS.items()
+    }
+    df = df.withColumns({f"_{k}": v for k, v in fields.items()}).withColumn("ts", parse_event_time(F.col("_timestamp")))
     reason = (
         F.when(F.col("value").isNull() | (F.col("frame_len") < 6), "short_frame")
         .when(~F.col("magic_ok"), "bad_magic")
         .when(F.col("layout").isNull(), "unknown_schema")
-        .when(~F.col("payload_ok"), "bad_payload")
+        .when(~F.col("datum.ok"), "bad_payload")
         .when(F.col("ts").isNull(), "bad_timestamp")
         .otherwise("ok")
     )
@@ -155,15 +126,7 @@ def decode_frames(messages: DataFrame, registry: Registry) -> DataFrame:
 
 
 def validate_frames(
-    messages: DataFrame,
-    registry: Registry,
-    columns: list[str] | None = None,
-    *,
-    metrics_name: str | None = None,
-    streaming: bool = False,
-    dedup_horizon: str = "1 hour",
-    decoded: DataFrame | None = None,
-    topics=None,
+    messages: DataFrame, registry: Registry, columns: list[str] | None = None, *, topics=None
 ) -> DataFrame:
     """Classify and decode every distinct message.
 
@@ -172,34 +135,14 @@ def validate_frames(
     offset, arrived_at, key, value (raw frame), schema_id, reason, name,
     timestamp (text), reading (float), unit, ts (UTC instant).
 
-    ``decoded`` is a prebuilt ``decode_frames`` of the same messages (its plan
-    is large; building it once saves planning time). ``topics`` limits the
-    topics; the filter reaches the scan.
-
-    On a stream (``streaming``) copies are removed within ``dedup_horizon`` of
-    broker time, so the deduplication state stays bounded; keep ``arrived_at``.
+    ``topics`` limits the topics; the filter reaches the scan.
     """
-    df = decoded if decoded is not None else decode_frames(messages, registry)
-    if topics is not None:
-        df = df.where(F.col("topic").isin(list(topics)))
-    if columns is not None:
-        df = df.select(*columns)
-    # The observe node records counts per run and keeps filters on decoded
-    # columns from being rewritten into the decode stages below it.
-    df = df.observe(
-        metrics_name or f"frames_{uuid.uuid4().hex[:8]}",
-        F.count(F.lit(1)).alias("messages"),
-    )
-    if streaming:
-        return df.withWatermark("arrived_at", dedup_horizon).dropDuplicatesWithinWatermark(
-            ["topic", "partition", "offset"]
-        )
-    return df.distinct()
+    df = decode_frames(select_topics(messages, topics), registry)
+    return (df if columns is None else df.select(*columns)).distinct()
 
 
 def readings(
-    messages: DataFrame, registry: Registry, topics=None, extra: list[str] | None = None,
-    decoded: DataFrame | None = None,
+    messages: DataFrame, registry: Registry, topics=None, extra: list[str] | None = None
 ) -> DataFrame:
     """Typed readings: one row per distinct message whose frame is ok.
 
@@ -207,12 +150,12 @@ def readings(
     arrived_at, plus ``extra`` columns from ``validate_frames``.
     """
     cols = ["topic", "partition", "offset", "arrived_at", "reason", "name", "reading", "ts"] + list(extra or [])
-    v = validate_frames(messages, registry, cols, decoded=decoded, topics=topics)
+    v = validate_frames(messages, registry, cols, topics=topics)
     return v.where(F.col("reason") == "ok").drop("reason").withColumnRenamed("reading", "value")
 
 
 def decoded_records(
-    messages: DataFrame, registry: Registry, topics=None, decoded: DataFrame | None = None
+    messages: DataFrame, registry: Registry, topics=None
 ) -> DataFrame:
     """Distinct messages whose frame and payload decode (reason ok or bad_timestamp).
 
@@ -220,7 +163,7 @@ def decoded_records(
     (text as sent), value (float), unit.
     """
     cols = ["topic", "partition", "offset", "arrived_at", "schema_id", "reason", "name", "timestamp", "reading", "unit"]
-    v = validate_frames(messages, registry, cols, decoded=decoded, topics=topics)
+    v = validate_frames(messages, registry, cols, topics=topics)
     return (
         v.where(F.col("reason").isin("ok", "bad_timestamp"))
         .drop("reason")
@@ -228,10 +171,10 @@ def decoded_records(
     )
 
 
-def rejects(messages: DataFrame, registry: Registry, topics=None, decoded: DataFrame | None = None) -> DataFrame:
+def rejects(messages: DataFrame, registry: Registry, topics=None) -> DataFrame:
     """Distinct messages that cannot become readings, with reason and raw bytes."""
     cols = ["topic", "partition", "offset", "reason", "key", "value", "arrived_at"]
-    v = validate_frames(messages, registry, cols, decoded=decoded, topics=topics)
+    v = validate_frames(messages, registry, cols, topics=topics)
     return v.where(F.col("reason") != "ok")
 
 
@@ -274,10 +217,9 @@ def decode_fixed_schema(messages: DataFrame, layout: tuple[avro.AvroField, ...],
             F.raise_error(F.concat(F.lit("unreadable payload at "), F.col("topic"), F.lit("/"),
                                    F.col("partition").cast("string"), F.lit("/"), F.col("offset").cast("string")))
         )
-    out = df.select(
+    return df.select(
         "topic",
         "partition",
         "offset",
         *[F.when(ok, F.col(f"_d_{f.name}")).alias(f.name) for f in layout],
-    )
-    return out.observe(f"decode_{uuid.uuid4().hex[:8]}", F.count(F.lit(1)).alias("messages")).distinct()
+    ).distinct()

@@ -22,25 +22,12 @@ FIXED_READING_SCHEMA = (
 FIXED_LAYOUT = avro.parse_record_schema(FIXED_READING_SCHEMA)
 
 
-# Built plans per (session, folder): the registry and the decoded-message plan.
-# The decode plan has many projection stages; building it once per process
-# keeps planning time out of every later job on the same tables.
-_PLANS: dict[tuple[int, str, str], object] = {}
-
-
 class Inputs:
     """Tables of one data folder, read lazily; the session is switched to UTC."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = use_utc(spark)
         self.folder = folder
-        self._key = (spark._jsparkSession.hashCode(), folder)
-
-    def _cached(self, what: str, build):
-        k = (*self._key, what)
-        if k not in _PLANS:
-            _PLANS[k] = build()
-        return _PLANS[k]
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
@@ -50,25 +37,20 @@ class Inputs:
 
     @cached_property
     def registry(self) -> ingest.Registry:
-        return self._cached("registry", lambda: ingest.load_registry(self.table("schema_versions")))
+        return ingest.load_registry(self.table("schema_versions"))
 
     @cached_property
     def catalog(self) -> Catalog:
-        return self._cached("catalog", lambda: load_catalog(self.table("sensor_models")))
-
-    @property
-    def decoded(self) -> DataFrame:
-        """Every message with reason and decoded fields, copies not yet removed."""
-        return self._cached("decoded", lambda: ingest.decode_frames(self.messages(), self.registry))
+        return load_catalog(self.table("sensor_models"))
 
     def validated(self, columns, topics=None) -> DataFrame:
-        return ingest.validate_frames(self.messages(), self.registry, columns, decoded=self.decoded, topics=topics)
+        return ingest.validate_frames(self.messages(), self.registry, columns, topics=topics)
 
     def readings(self, topics=None, extra=None) -> DataFrame:
-        return ingest.readings(self.messages(), self.registry, topics, extra, decoded=self.decoded)
+        return ingest.readings(self.messages(), self.registry, topics, extra)
 
     def decoded_records(self, topics=None) -> DataFrame:
-        return ingest.decoded_records(self.messages(), self.registry, topics, decoded=self.decoded)
+        return ingest.decoded_records(self.messages(), self.registry, topics)
 
     def devices(self) -> DataFrame:
         return self.table("devices")

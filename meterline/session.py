@@ -12,22 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 SESSION_TIME_ZONE = "UTC"
 
 
-# Optimizer rules that trace join keys down through every projection below a
-# join. Decoded reading columns are built in many small projection stages, so
-# tracing them back expands exponentially; the message table is not
-# partitioned by any join key of these jobs, so neither rule can prune there.
-LINEAGE_TRACING_RULES_OFF = {
-    "spark.sql.optimizer.dynamicPartitionPruning.enabled": "false",
-    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
-}
-
-
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Prepare the session for the jobs: wall-clock times in UTC, as the jobs define
-    them, and no join-key lineage tracing through the decode stages."""
+    """Prepare the session for the jobs, which define wall-clock times in UTC."""
     spark.conf.set("spark.sql.session.timeZone", SESSION_TIME_ZONE)
-    for k, v in LINEAGE_TRACING_RULES_OFF.items():
-        spark.conf.set(k, v)
     return spark
 
 
