@@ -35,9 +35,13 @@ class Inputs:
     def messages(self) -> DataFrame:
         return read_messages(self.spark, self.folder)
 
+    def load_registry(self) -> ingest.Registry:
+        """The schemas registered by now."""
+        return ingest.load_registry(self.table("schema_versions"))
+
     @cached_property
     def registry(self) -> ingest.Registry:
-        return ingest.load_registry(self.table("schema_versions"))
+        return self.load_registry()
 
     @cached_property
     def catalog(self) -> Catalog:

@@ -10,6 +10,7 @@ from ..operators.lateness import late_arrival_audit as audit_lateness
 from ..operators.lateness import split_by_lateness, watermark_drops
 from ..operators.meters import meter_steps, running_total
 from ..operators.rollup import daily_rollup
+from ..session import run_dir, stored
 from .context import Inputs
 
 INCREMENT_TOPICS = ["W1", "HVAC1", "HVAC2", "MiAC1", "MiAC2"]
@@ -81,15 +82,18 @@ def late_rejects(spark: SparkSession, folder: str, limit_s: int = DEFAULT_LATENE
 
 
 def late_tolerant_daily_total(
-    spark: SparkSession, folder: str, limit_s: int = DEFAULT_LATENESS_LIMIT_S
+    spark: SparkSession, folder: str, limit_s: int = DEFAULT_LATENESS_LIMIT_S, rejects: str | None = None
 ) -> DataFrame:
-    """Daily rollups of readings up to the lateness limit, W1 summed too; later ones set aside."""
+    """Daily rollups of readings up to the lateness limit, W1 summed too.
+
+    Readings that are later, of any topic, are written to the table ``rejects``.
+    """
     inp = Inputs(spark, folder)
     fns = {m.model: m.daily_fn for m in inp.catalog.models.values() if m.daily_fn in ("avg", "sum")}
     fns["W1"] = "sum"
-    r = inp.readings(sorted(fns))
-    accepted, _ = split_by_lateness(audit_lateness(r), limit_s)
-    return daily_rollup(accepted, fns)
+    accepted, late = split_by_lateness(stored(audit_lateness(inp.readings()), "lateness"), limit_s)
+    late.select(*READING_KEY, "name", "ts", "lateness_s").write.parquet(rejects or run_dir(spark, "late_rejects"))
+    return daily_rollup(accepted.where(F.col("topic").isin(sorted(fns))), fns)
 
 
 def lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
