@@ -11,8 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_MODELS = 10_000
-
 
 @dataclass(frozen=True)
 class Model:
@@ -45,11 +43,8 @@ class Catalog:
 
 
 def load_catalog(sensor_models: DataFrame) -> Catalog:
-    rows = sensor_models.limit(MAX_MODELS + 1).collect()
-    if len(rows) > MAX_MODELS:
-        raise ValueError(f"sensor catalog has more than {MAX_MODELS} models")
     models = {}
-    for r in rows:
+    for r in sensor_models.collect():
         models[r["model"]] = Model(
             r["model"],
             r["kind"],

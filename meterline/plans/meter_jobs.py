@@ -63,7 +63,7 @@ def meter_daily_consumption_by_site(spark: SparkSession, folder: str) -> DataFra
     s = _steps(inp).where(F.col("delta").isNotNull())
     s = dev.with_site(s, inp.devices())
     return s.groupBy("site_id", "topic", F.to_date("ts").alias("date")).agg(
-        F.sum(F.when(F.col("delta") >= 0, F.col("delta"))).alias("consumption"),
+        F.coalesce(F.sum(F.when(F.col("delta") >= 0, F.col("delta"))), F.lit(0.0)).alias("consumption"),
         F.count_if(F.col("delta") < 0).alias("n_resets"),
     )
 
