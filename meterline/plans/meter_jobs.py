@@ -107,9 +107,14 @@ def lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
     return g.withColumn("late_share", F.col("n_late") / F.col("n_readings"))
 
 
+def _arrivals(inp: Inputs, topics=None) -> DataFrame:
+    r = inp.readings(topics).select(*READING_KEY, "name", "ts", "value", "arrived_at")
+    return stored(r, "arrivals")
+
+
 def stream_late_drop(spark: SparkSession, folder: str) -> DataFrame:
     """Readings a one-second watermark per topic drops, messages arriving in order."""
-    d = watermark_drops(Inputs(spark, folder).readings(), ["topic"], 1)
+    d = watermark_drops(_arrivals(Inputs(spark, folder)), ["topic"], 1)
     return d.where("dropped").select(*READING_KEY, "name", "ts", "label")
 
 
@@ -117,7 +122,7 @@ def stream_arrival_order_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """The daily rollup a per-topic one-second watermark stream emits, with dropped counts."""
     inp = Inputs(spark, folder)
     fns = {m.model: m.daily_fn for m in inp.catalog.models.values() if m.daily_fn in ("avg", "sum")}
-    d = watermark_drops(inp.readings(sorted(fns)), ["topic"], 1)
+    d = watermark_drops(_arrivals(inp, sorted(fns)), ["topic"], 1)
     kept = ~F.col("dropped")
     g = d.groupBy("topic", "name", "window_end", "label").agg(
         F.sum(F.when(kept, F.col("value").cast("double"))).alias("total"),
@@ -134,10 +139,10 @@ def stream_arrival_order_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_shared_watermark_loss(spark: SparkSession, folder: str) -> DataFrame:
     """Readings one shared watermark would drop that per-topic watermarks keep."""
-    r = Inputs(spark, folder).readings()
-    per_topic = watermark_drops(r, ["topic"], 1).select(*READING_KEY, F.col("dropped").alias("topic_dropped"))
+    r = _arrivals(Inputs(spark, folder))
+    dropped_anyway = watermark_drops(r, ["topic"], 1).where("dropped").select(*READING_KEY)
     shared = watermark_drops(r, [], 1).where("dropped").select(*READING_KEY, "name", "ts")
-    return shared.join(per_topic.where(~F.col("topic_dropped")), READING_KEY, "left_semi")
+    return shared.join(dropped_anyway, READING_KEY, "left_anti")
 
 
 def period_alignment(spark: SparkSession, folder: str) -> DataFrame:

@@ -80,6 +80,25 @@ def test_window_edges_and_watermark(spark):
     assert [r.dropped for r in d] == [False, False, False, False, True]
 
 
+@pytest.mark.parametrize("key", [["topic"], []])
+def test_watermark_drops_match_one_by_one_arrival(spark, key):
+    """Many readings share an arrival time; days close out of order."""
+    rnd = random.Random(3)
+    rows = []
+    for off in range(600):
+        day = off // 100
+        ts = T0 + dt.timedelta(days=day - rnd.choice([0, 0, 0, 1, 3]), seconds=rnd.randrange(86400))
+        rows.append((rnd.choice(["TH1", "W1"]), rnd.randrange(2), off, "n", ts, 1.0, T0 + dt.timedelta(days=day, hours=rnd.randrange(0, 24, 6))))
+    seen, want = {}, {}
+    for topic, partition, off, _, ts, _, at in sorted(rows, key=lambda r: (r[6], r[0], r[1], r[2])):
+        end = (ts + dt.timedelta(hours=2)).replace(hour=0, minute=0, second=0) + dt.timedelta(hours=22)
+        newest = seen.get(topic if key else None)
+        want[off] = newest is not None and end <= newest - dt.timedelta(seconds=1)
+        seen[topic if key else None] = max(ts, newest or ts)
+    got = {r.offset: r.dropped for r in watermark_drops(_readings(spark, rows), key, 1).collect()}
+    assert got == want and any(want.values())
+
+
 def test_cadence_gaps_and_repeats(spark):
     times = [dt.datetime(2020, 1, 1, 0, 15), dt.datetime(2020, 1, 1, 0, 30), dt.datetime(2020, 1, 1, 0, 30),
              dt.datetime(2020, 1, 1, 1, 0)]
