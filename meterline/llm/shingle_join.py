@@ -16,8 +16,10 @@ How links are found:
    that two linked sets share is among those of both.
 4. Sets that share a segment are compared, first with the best connected set of that
    segment. This joins groups of copies in one step, without comparing all their pairs.
-   What the first step leaves in different components is then compared pair by pair; a
-   short sketch, whose distance never exceeds the true one, rules most of that out.
+   What the first step leaves in different components is then compared pair by pair, in
+   blocks of bounded size. Parity sketches, whose distance never exceeds the true one, rule
+   out what can't link before any text is read. They have at least one bit for each element,
+   as shorter ones would look equally far apart for all sets.
 5. Every candidate pair is verified on the full sets of both texts.
 """
 
@@ -25,7 +27,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,7 +38,10 @@ from .components import components
 WIDTH = 5
 SIMILARITY = 80
 BUCKET_KEYS = 1_000_000
-SKETCH_WORDS = 8
+LEAST_WORDS = 8  # 64-bit words of the shortest sketch
+BLOCK_WORDS = 32  # longest sketch that travels with each shared segment
+BLOCK_SETS = 2_000  # sets of one segment that are compared with as many others at a time
+BUCKET_SETS = 20_000
 
 U = np.uint64
 
@@ -76,32 +81,62 @@ def _classes(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
     return textscan.mix(sums[first[1:]] - sums[first[:-1]]).view(np.int64)
 
 
-def _sketches(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Short parity sketch of each row: ``SKETCH_WORDS`` 64-bit words."""
-    bits, n = 64 * SKETCH_WORDS, len(first) - 1
-    at = np.repeat(np.arange(n), np.diff(first)) * bits + (sets % U(bits)).astype(np.int64)
-    odd = (np.bincount(at, minlength=n * bits) & 1).astype(bool)
-    return np.packbits(odd, bitorder="little").view(np.int64).reshape(n, SKETCH_WORDS)
+def _sketches(sets: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Parity sketch of each row. Its length is a power of two with a bit or more for each
+    element, so a longer sketch folds to the length of a shorter one."""
+    size = np.diff(first)
+    bits = np.int64(64 * LEAST_WORDS) << np.ceil(np.log2(np.maximum(size / (64 * LEAST_WORDS), 1))).astype(np.int64)
+    begin = np.concatenate(([0], np.cumsum(bits)))
+    at = np.repeat(begin[:-1], size) + (sets & np.repeat(bits - 1, size).astype(np.uint64)).astype(np.int64)
+    odd = (np.bincount(at, minlength=begin[-1]) & 1).astype(bool)
+    packed = np.packbits(odd, bitorder="little")
+    return pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer((begin // 8).astype(np.int32)), pa.py_buffer(packed)])
+
+
+def _sketch_words(sketch: pa.Array) -> np.ndarray:
+    """Length of each sketch in 64-bit words."""
+    return np.diff(np.frombuffer(sketch.buffers()[1], np.int32)[sketch.offset : sketch.offset + len(sketch) + 1]) // 8
+
+
+def _folded(sketch: pa.Array, rows: np.ndarray, words: int) -> np.ndarray:
+    """The sketches of some rows, folded to ``words`` words: one column for each row."""
+    begin = np.frombuffer(sketch.buffers()[1], np.int32)[sketch.offset :][rows] // 8
+    data, length = np.frombuffer(sketch.buffers()[2], np.uint64, sketch.buffers()[2].size // 8), _sketch_words(sketch)[rows]
+    out = np.empty((words, len(rows)), np.uint64)
+    for n in np.unique(length).tolist():
+        mine = np.flatnonzero(length == n)
+        whole = data[begin[mine, None] + np.arange(n)].reshape(len(mine), n // words, words)
+        out[:, mine] = np.bitwise_xor.reduce(whole, axis=1).T
+    return out
+
+
+@F.arrow_udf(T.BinaryType())
+def _block_sketch(sketch: pa.Array) -> pa.Array:
+    """Sketches of more than ``BLOCK_WORDS`` words folded to that many."""
+    words = _sketch_words(sketch)
+    if not (words > BLOCK_WORDS).any():
+        return sketch
+    short = iter(_folded(sketch, np.flatnonzero(words > BLOCK_WORDS), BLOCK_WORDS).T)
+    return pa.array([next(short).tobytes() if n > BLOCK_WORDS else s.as_py() for n, s in zip(words.tolist(), sketch)], pa.binary())
 
 
 _DESCRIPTION = T.StructType(
-    [T.StructField("n", T.LongType()), T.StructField("cls", T.LongType())]
-    + [T.StructField(f"s{i}", T.LongType()) for i in range(SKETCH_WORDS)]
+    [T.StructField("n", T.LongType()), T.StructField("cls", T.LongType()), T.StructField("sketch", T.BinaryType())]
 )
 
 
 @F.arrow_udf(_DESCRIPTION)
 def describe(text: pa.Array) -> pa.Array:
-    """Size, class and short sketch of each text's shingle set; no class without words."""
+    """Size, class and sketch of each text's shingle set; no class without words."""
     parts = []
     for scan in textscan.scans(text):
         sets, first = shingle_sets(scan)
         parts.append((np.diff(first), _classes(sets, first), _sketches(sets, first)))
     if not parts:
-        return pa.array([], pa.struct([(f.name, pa.int64()) for f in _DESCRIPTION]))
-    n, cls, sketch = (np.concatenate(x) for x in zip(*parts))
-    columns = [pa.array(n), pa.array(cls, mask=n == 0), *(pa.array(np.ascontiguousarray(c)) for c in sketch.T)]
-    return pa.StructArray.from_arrays(columns, _DESCRIPTION.names)
+        return pa.array([], pa.struct([("n", pa.int64()), ("cls", pa.int64()), ("sketch", pa.binary())]))
+    n, cls, sketch = zip(*parts)
+    n, cls = np.concatenate(n), np.concatenate(cls)
+    return pa.StructArray.from_arrays([pa.array(n), pa.array(cls, mask=n == 0), pa.concat_arrays(sketch)], _DESCRIPTION.names)
 
 
 def segment_keys(sets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -216,13 +251,80 @@ def _shared_segments(table: pa.Table) -> pa.Table:
     return pa.table({"key": pa.array(key.view(np.int64)), "cls": pa.array(owner), "hub": pa.array(hub)})
 
 
-def _may_link(a: str, b: str) -> Column:
-    """Whether sizes and short sketches leave room for a link."""
-    x, y = (lambda c: F.col(f"{a}.{c}")), (lambda c: F.col(f"{b}.{c}"))
-    distance = sum((F.bit_count(x(f"s{i}").bitwiseXOR(y(f"s{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
+def _similar_size(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return 100 * np.minimum(a, b) >= SIMILARITY * np.maximum(a, b)
+
+
+def _may_link(a: np.ndarray, b: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Whether sets of the sizes a and b with the sketches x and y can differ little enough."""
+    return np.bitwise_count(x ^ y).sum(axis=0, dtype=np.int64) <= _most_differences(a, b)
+
+
+def _possible(batches):
+    """The pairs (a, b) whose sizes and whole sketches leave room for a link."""
+    for batch in batches:
+        batch = pa.Table.from_batches([batch]).combine_chunks()
+        a_n, b_n = batch["a_n"].to_numpy(), batch["b_n"].to_numpy()
+        x, y = (batch[c].combine_chunks() for c in ("a_sketch", "b_sketch"))
+        keep = _similar_size(a_n, b_n)
+        words = np.minimum(_sketch_words(x), _sketch_words(y))
+        for n in np.unique(words[keep]).tolist():
+            same = np.flatnonzero(keep & (words == n))
+            for rows in np.array_split(same, 1 + len(same) * n // (1 << 20)):
+                keep[rows] = _may_link(a_n[rows], b_n[rows], _folded(x, rows, n), _folded(y, rows, n))
+        yield from batch.select(["a", "b"]).filter(pa.array(keep)).to_batches()
+
+
+def _possible_pairs(pairs: DataFrame, sized: DataFrame) -> DataFrame:
+    a, b = (sized.select(F.col("cls").alias(c), F.col("n").alias(f"{c}_n"), F.col("sketch").alias(f"{c}_sketch")) for c in "ab")
+    return pairs.join(a, "a").join(b, "b").mapInArrow(_possible, "a long, b long")
+
+
+def _block_pairs(table: pa.Table) -> pa.Table:
+    """Of one bucket: the pairs of sets in a block that may link and are not joined yet."""
+    table = table.sort_by("block").combine_chunks()
+    block, side, root, cls, n = (table[c].to_numpy() for c in ("block", "side", "root", "cls", "n"))
+    inner, sketch = table["inner"].to_numpy(), table["sketch"].combine_chunks()
+    start = np.flatnonzero(np.diff(block, prepend=block[0] - 1))
+    words = np.repeat(np.minimum.reduceat(_sketch_words(sketch), start), np.diff(np.append(start, len(block))))
+    found = [np.zeros((2, 0), np.int64)]
+    for length in np.unique(words).tolist():
+        rows = np.flatnonzero(words == length)
+        bits, end = _folded(sketch, rows, length), np.searchsorted(block[rows], block[rows], "right")
+        at, step = np.arange(len(rows)), 0
+        while len(at):
+            step += 1
+            at = at[at + step < end[at]]
+            i, j = rows[at], rows[at + step]
+            new = (root[i] != root[j]) & (inner[i] | (side[i] != side[j])) & _similar_size(n[i], n[j])
+            i, j, k = i[new], j[new], at[new]
+            near = _may_link(n[i], n[j], bits[:, k], bits[:, k + step])
+            found.append(np.sort([cls[i[near]], cls[j[near]]], axis=0))
+    a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+    return pa.table({"a": a, "b": b})
+
+
+def _unjoined_pairs(labelled: DataFrame, sized: DataFrame) -> DataFrame:
+    """Pairs (a, b) of classes that share a segment, may link and have different roots.
+
+    The sets of a segment are dealt over blocks; each block meets each other one in one place.
+    """
+    split = stored(
+        labelled.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.count(F.lit(1)).alias("held"))
+        .where("lo < hi").select("key", "held", F.floor(1 + F.col("held") / BLOCK_SETS).alias("blocks")),
+        "split-segments",
+    )
+    total = split.agg(F.sum(F.col("held") * F.col("blocks"))).first()[0] or 0
+    side, other = F.col("side"), F.col("other")
+    dealt = (
+        labelled.join(split, "key").withColumn("side", F.pmod(F.xxhash64("cls"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select("cls", "root", "side", (side == other).alias("inner"), F.xxhash64("key", F.least(side, other), F.greatest(side, other)).alias("block"))
+    )
     return (
-        (100 * F.least(x("n"), y("n")) >= SIMILARITY * F.greatest(x("n"), y("n")))
-        & (distance * (100 + SIMILARITY) <= (x("n") + y("n")) * (100 - SIMILARITY))
+        dealt.join(sized.select("cls", "n", _block_sketch("sketch").alias("sketch")), "cls")
+        .groupBy(F.pmod("block", F.lit(1 + total // BUCKET_SETS)).alias("bucket"))
+        .applyInArrow(_block_pairs, "a long, b long").distinct()
     )
 
 
@@ -263,7 +365,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
     # One row for each distinct set, with one text that has it.
     classes = stored(
-        described.where("cls is not null").groupBy("cls", "n", *[f"s{i}" for i in range(SKETCH_WORDS)])
+        described.where("cls is not null").groupBy("cls", "n", "sketch")
         .agg(F.min(F.struct("doc_id", "text_hash")).alias("example")),
         "distinct-sets",
     )
@@ -284,22 +386,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     sized = classes.drop("example")
     hubs = shared.where("cls != hub").select(F.col("hub").alias("a"), F.col("cls").alias("b")).distinct()
-    hubs = hubs.join(sized.alias("x"), F.col("a") == F.col("x.cls")).join(sized.alias("y"), F.col("b") == F.col("y.cls"))
-    first_links = stored(_verify(hubs.where(_may_link("x", "y")).select("a", "b"), texts), "hub-links")
+    first_links = stored(_verify(_possible_pairs(hubs, sized), texts), "hub-links")
     joined = components(first_links)
 
-    # Keys whose classes are still in different components.
+    # Then the classes that share a key but are still in different components.
     labelled = stored(
         shared.select("key", "cls").join(joined.withColumnRenamed("node", "cls"), "cls", "left")
         .select("key", "cls", F.coalesce("root", "cls").alias("root")),
         "labelled-segments",
     )
-    split = labelled.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo < hi").select("key")
-    rest = labelled.join(split, "key").join(sized, "cls")
-    others = (
-        rest.alias("x").join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.root") < F.col("y.root")) & _may_link("x", "y"))
-        .select(F.col("x.cls").alias("a"), F.col("y.cls").alias("b")).distinct()
-    )
+    others = _possible_pairs(_unjoined_pairs(labelled, sized), sized)
     links = stored(first_links.unionByName(_verify(others, texts)), "links")
     roots = components(links)
 

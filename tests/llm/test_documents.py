@@ -105,6 +105,21 @@ def test_links_at_the_threshold(spark):
     assert found.where("doc_id != component_id").count() == want
 
 
+def test_long_texts_from_one_template(spark, monkeypatch):
+    """Long texts that share half of their words are told apart before any text is read,
+    and the few links among them are found, also across blocks."""
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 5)
+    compared, verify = [], shingle_join._verify
+    monkeypatch.setattr(shingle_join, "_verify", lambda pairs, texts: compared.append(pairs.count()) or verify(pairs, texts))
+    template = prose(1, 1500)
+    texts = [f"{template} {prose(100 + i, 1500)}" for i in range(30)]
+    texts += [edited(t, [1600 + 60 * k for k in range(20)]) for t in texts[:10]]
+    rows = spark.createDataFrame([(i, t, None, None, 0, None, None, 0, 0) for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.component_id for r in shingle_join.near_duplicates(rows).collect()}
+    assert found == {i: i % 30 for i in range(40)}
+    assert sum(compared) <= 20
+
+
 def test_repeated_passages(docs, rows, none):
     first = {}
     lowest = repeats.NO_DOCUMENT
