@@ -19,6 +19,9 @@ A plain index over a whole corpus would not fit anywhere, so the work is cut by
    each (the Burrows-Wheeler transform), keeps one entry for each run of equal bytes and
    samples the earliest start of every run. Reading the surroundings against it gives the
    earliest occurrence of each string.
+4. An anchor with very many different surroundings, such as the edge of a passage that a
+   large part of the corpus shares, is dealt over several indexes. Each also returns its
+   earliest strings by hash, and those that start earlier in another index go too.
 """
 
 from __future__ import annotations
@@ -39,7 +42,8 @@ BUCKET_TEXTS = 3_000
 NO_DOCUMENT = np.iinfo(np.int64).min
 
 U = np.uint64
-SPANS = "doc_id long, text_hash long, begin long, end long, open boolean"
+SPANS = "doc_id long, text_hash long, begin long, end long, parts long"  # parts: of an open anchor, else 0
+STRINGS = f"{SPANS}, head long, tail long"
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc, fill: int) -> np.ndarray:
@@ -145,15 +149,16 @@ def _merged(begin: np.ndarray, end: np.ndarray, owner: np.ndarray) -> tuple[np.n
     return begin[new], reach[last] - shift[last], owner[new]
 
 
-def _span_table(begin, end, doc, text_hash, open_) -> pa.Table:
+def _span_table(begin, end, doc, text_hash, parts) -> pa.Table:
     return pa.table({
         "doc_id": pa.array(doc, pa.int64()), "text_hash": pa.array(text_hash, pa.int64()),
-        "begin": pa.array(begin, pa.int64()), "end": pa.array(end, pa.int64()), "open": pa.array(open_, pa.bool_()),
+        "begin": pa.array(begin, pa.int64()), "end": pa.array(end, pa.int64()), "parts": pa.array(parts, pa.int64()),
     })
 
 
-def _settle(table: pa.Table) -> pa.Table:
-    """Of one bucket: spans that repeat as a whole, and (open) surroundings to be compared."""
+def _settle(table: pa.Table, part_texts: int) -> pa.Table:
+    """Of one bucket: spans that repeat as a whole, and (open) surroundings to be compared,
+    with the number of indexes that their anchor needs."""
     parts, spans = [], []
     for a, b, c, d, e, names in zip(*(table[x].to_pylist() for x in ("a", "b", "c", "d", "e", "names"))):
         if names is None:
@@ -167,7 +172,7 @@ def _settle(table: pa.Table) -> pa.Table:
     out = []
     if spans:
         begin, end, doc, text_hash = (np.concatenate(x) for x in zip(*spans))
-        out.append(_span_table(begin, end, doc, text_hash, np.zeros(len(begin), bool)))
+        out.append(_span_table(begin, end, doc, text_hash, np.zeros(len(begin), np.int64)))
     if parts:
         gram, around, doc, text_hash, size, at = (np.concatenate(x) for x in zip(*parts))
         order = np.argsort(gram)
@@ -185,8 +190,11 @@ def _settle(table: pa.Table) -> pa.Table:
         open_ &= np.isin(gram, several)
         use = settled | open_
         begin, end = np.maximum(at - REACH, 0), np.minimum(at + LENGTH, size)
+        _, same, held = np.unique(gram[open_], return_inverse=True, return_counts=True)
+        parts_ = np.zeros(len(gram), np.int64)
+        parts_[open_] = 1 + held[same] // part_texts
         # An open entry is named by its anchor's position.
-        out.append(_span_table(np.where(open_, at, begin)[use], end[use], doc[use], text_hash[use], open_[use]))
+        out.append(_span_table(np.where(open_, at, begin)[use], end[use], doc[use], text_hash[use], parts_[use]))
     return pa.concat_tables(out)
 
 
@@ -220,22 +228,27 @@ class RunLengthIndex:
 
 
 def _packed_texts(buckets: int):
-    """The surroundings of open anchors, in one row for each bucket of the hash space."""
+    """The surroundings of open anchors, in one row for each bucket of the hash space. Those of
+    an anchor in several parts are dealt by document over as many further buckets."""
 
     def pack(batches):
         for batch in batches:
             ids, hashes = batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy()
             asked = batch["anchors"]
-            first, asked = asked.offsets.to_numpy() - asked.offsets[0].as_py(), asked.flatten().to_numpy()
+            first, asked = asked.offsets.to_numpy() - asked.offsets[0].as_py(), asked.flatten()
+            asked, parts = asked.field("begin").to_numpy(), asked.field("parts").to_numpy()
             out = []
             for scan in textscan.scans(batch["text"]):
                 rows = np.arange(scan.first_row, scan.first_row + len(scan))
                 n = np.diff(first)[rows]
                 row = np.repeat(np.arange(len(rows)), n)
-                at = asked[first[rows[0]] : first[rows[-1] + 1]] + scan.offsets[row]
+                here = slice(first[rows[0]], first[rows[-1] + 1])
+                at, part = asked[here] + scan.offsets[row], parts[here].astype(np.uint64)
                 begin, end = np.maximum(at - REACH, scan.offsets[row]), np.minimum(at + LENGTH, scan.offsets[row + 1])
                 gram = textscan.mix(textscan.Scan.span_hash(scan.running_hash(), at, at + GRAM))
-                bucket = (((gram >> U(32)) * U(buckets)) >> U(32)).astype(np.int64)
+                dealt = textscan.mix(ids[rows[row]].view(np.uint64) ^ at.astype(np.uint64)) % part
+                gram = np.where(part > 1, textscan.mix(gram + dealt), gram)
+                bucket = (((gram >> U(32)) * U(buckets)) >> U(32)).astype(np.int64) + np.where(part > 1, buckets, 0)
                 order = np.argsort(bucket, kind="stable")
                 for k, m in _runs(bucket[order]):
                     m = order[m]
@@ -250,8 +263,9 @@ def _packed_texts(buckets: int):
     return pack
 
 
-def _repeated_strings(table: pa.Table) -> pa.Table:
-    """Of one bucket: the spans covered by strings that start earlier elsewhere."""
+def _repeated_strings(table: pa.Table, buckets: int) -> pa.Table:
+    """Of one bucket: the spans covered by strings that start earlier elsewhere. Of a bucket
+    with parts of anchors also, with two hashes, each string where it starts first."""
     data = np.frombuffer(b"".join(table["data"].to_pylist()), np.uint8)
     doc, text_hash, begin, size = np.concatenate([np.frombuffer(p, np.int64).reshape(4, -1) for p in table["places"].to_pylist()], axis=1)
     # Every string of every text; its place is the rank of (document, start).
@@ -270,7 +284,22 @@ def _repeated_strings(table: pa.Table) -> pa.Table:
     # The same document may be here with several anchors.
     names = np.unique(np.rec.fromarrays((doc, text_hash), names="d,h"), return_inverse=True)
     a, b, who = _merged(start[again], start[again] + LENGTH, names[1][owner[again]])
-    return _span_table(a, b, names[0].d[who], names[0].h[who], np.zeros(len(a), bool))
+    spans = _span_table(a, b, names[0].d[who], names[0].h[who], np.zeros(len(a), np.int64))
+    spans = spans.append_column("head", pa.nulls(len(a), pa.int64())).append_column("tail", pa.nulls(len(a), pa.int64()))
+    if table["bucket"][0].as_py() < buckets:
+        return spans
+    at, owner, start = at[~again], owner[~again], start[~again]
+    sums = textscan.Scan(0, np.array([0, len(data)]), data).running_hash()
+    head, tail = (textscan.Scan.span_hash(sums, at + k, at + k + LENGTH // 2).view(np.int64) for k in (0, LENGTH // 2))
+    firsts = _span_table(start, start + LENGTH, doc[owner], text_hash[owner], np.zeros(len(at), np.int64))
+    return pa.concat_tables([spans, firsts.append_column("head", pa.array(head)).append_column("tail", pa.array(tail))])
+
+
+def _later_elsewhere(strings: DataFrame) -> DataFrame:
+    """Of the strings where each index has them first: those that another index has earlier."""
+    place = F.struct("doc_id", "begin")
+    first = strings.groupBy("head", "tail").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    return strings.join(first.where("first < last").drop("last"), ["head", "tail"]).where(place > F.col("first"))
 
 
 def _cut(batches):
@@ -309,22 +338,24 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     )
     total = documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = 1 + total // (BUCKET_ANCHORS * (REACH + 2) // 2)
+    part_texts = BUCKET_TEXTS
     settled = stored(
         rows.mapInArrow(_packed_anchors(buckets), "bucket long, a binary, b binary, c binary, d binary, e binary, names long")
-        .groupBy("bucket").applyInArrow(_settle, SPANS),
+        .groupBy("bucket").applyInArrow(lambda table: _settle(table, part_texts), SPANS),
         "repeated-surroundings",
     )
-    open_ = settled.where("open")
-    asked = open_.groupBy("doc_id", "text_hash").agg(F.collect_set("begin").alias("anchors"))
+    open_ = settled.where("parts > 0")
+    asked = open_.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("begin", "parts")).alias("anchors"))
+    indexes = 1 + open_.count() // BUCKET_TEXTS
     edges = stored(
-        rows.join(asked, ["doc_id", "text_hash"]).mapInArrow(
-            _packed_texts(1 + open_.count() // BUCKET_TEXTS), "bucket long, data binary, places binary"
-        ).groupBy("bucket").applyInArrow(_repeated_strings, SPANS),
+        rows.join(asked, ["doc_id", "text_hash"]).mapInArrow(_packed_texts(indexes), "bucket long, data binary, places binary")
+        .groupBy("bucket").applyInArrow(lambda table: _repeated_strings(table, indexes), STRINGS),
         "repeated-edges",
     )
-    spans = settled.where("not open").unionByName(edges).groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("begin", "end")).alias("spans")
-    )
+    found = settled.where("parts = 0").select("doc_id", "text_hash", "begin", "end")
+    for more in (edges.where("head is null"), _later_elsewhere(edges.where("head is not null"))):
+        found = found.unionByName(more.select(found.columns))
+    spans = found.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     cut = rows.join(spans, ["doc_id", "text_hash"], "left").select(
         "doc_id", "text", F.coalesce("spans", F.array().cast("array<struct<begin:long,end:long>>")).alias("spans")
     ).mapInArrow(_cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")

@@ -120,7 +120,9 @@ def test_long_texts_from_one_template(spark, monkeypatch):
     assert sum(compared) <= 20
 
 
-def test_repeated_passages(docs, rows, none):
+@pytest.mark.parametrize("bucket_texts", [repeats.BUCKET_TEXTS, 2])
+def test_repeated_passages(docs, rows, none, monkeypatch, bucket_texts):
+    monkeypatch.setattr(repeats, "BUCKET_TEXTS", bucket_texts)
     first = {}
     lowest = repeats.NO_DOCUMENT
     for r in rows:
@@ -143,6 +145,26 @@ def test_repeated_passages(docs, rows, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_passage_in_very_many_documents(spark, monkeypatch):
+    """The edges of a passage that all documents share don't meet in one index."""
+    monkeypatch.setattr(repeats, "BUCKET_TEXTS", 10)
+    texts, crowded = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    index = repeats._repeated_strings
+
+    def watched(table, *more):
+        n = sum(len(p) // 32 for p in table["places"].to_pylist())
+        texts.add(n)
+        crowded.add(int(n > 100))
+        return index(table, *more)
+
+    monkeypatch.setattr(repeats, "_repeated_strings", watched)
+    passage = prose(1, 60)
+    rows = [(i, f"{prose(10 + i, 30)} {passage} {prose(1000 + i, 30)}", None, None, 0, None, None, 0, 0) for i in range(300)]
+    got = {r.doc_id: r.n_removed for r in repeats.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got[0] == 0 and all(len(passage) + 2 <= got[i] <= len(passage) + 12 for i in range(1, 300))
+    assert texts.value >= 600 and crowded.value == 0
+
+
 @pytest.mark.parametrize("volume_bytes", [line_dedup.VOLUME_BYTES, 1])
 def test_shared_lines(spark, monkeypatch, volume_bytes):
     monkeypatch.setattr(line_dedup, "VOLUME_BYTES", volume_bytes)
