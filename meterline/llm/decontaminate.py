@@ -8,12 +8,15 @@ is compared with the text around it by Myers' bit-parallel edit distance.
 Case of A-Z and the width of white space don't count. Items of fewer than ``MIN_BYTES``
 bytes, which ordinary text holds by chance, and null items match nothing. Null texts
 hold no items. Items that repeat are reported under each of their ids.
+
+An automaton takes some 50 times the memory of its items. A larger benchmark is therefore
+searched for in volumes of about ``VOLUME_BYTES``, with one pass over the texts for each.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -22,11 +25,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import stored
 from . import textscan
 
 BYTES_PER_ERROR = 16
 MIN_BYTES = 24
-VOLUME_BYTES = 1 << 20
+VOLUME_BYTES = 4 << 20
 
 HITS = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("distance", T.LongType())]))
 _ARROW_HITS = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int64())]))
@@ -98,10 +102,15 @@ class Items:
 
 
 def _volumes(benchmark: DataFrame) -> Iterator[dict[bytes, list[int]]]:
-    """Normalized items with their ids, about ``VOLUME_BYTES`` of text at a time."""
+    """Normalized items with their ids, about ``VOLUME_BYTES`` of text at a time. All texts
+    of an id are in one volume."""
     items: dict[bytes, list[int]] = {}
-    size = 0
-    for r in benchmark.select("item_id", "text").where("text is not null and item_id is not null").toLocalIterator():
+    size, last = 0, None
+    for r in benchmark.select("item_id", "text").where("text is not null and item_id is not null").orderBy("item_id").toLocalIterator():
+        if size > VOLUME_BYTES and r["item_id"] != last:
+            yield items
+            items, size = {}, 0
+        last = r["item_id"]
         for scan in textscan.scans(pa.array([r["text"]])):
             text = normalized(scan)[0].tobytes().strip(b" ")
             if len(text) >= MIN_BYTES:
@@ -109,18 +118,17 @@ def _volumes(benchmark: DataFrame) -> Iterator[dict[bytes, list[int]]]:
                 if r["item_id"] not in ids:
                     ids.append(r["item_id"])
                 size += len(text)
-        if size > VOLUME_BYTES:
-            yield items
-            items, size = {}, 0
     yield items
 
 
-def benchmark_hits(text: Column, benchmark: DataFrame) -> Column:
-    """Benchmark items that each text holds: array of (item_id, distance)."""
-    sc = benchmark.sparkSession.sparkContext
-    parts = []
-    for volume in _volumes(benchmark):
-        sent = sc.broadcast(volume)
+def _searches(benchmark: DataFrame) -> Iterator[tuple[Callable[[str], Column], bool]]:
+    """For each volume: the function from a text column to its hits, an array of (item_id,
+    distance), and whether it is the last. The others must be used before the next is taken."""
+    volumes = _volumes(benchmark)
+    volume = next(volumes)
+    while volume is not None:
+        following = next(volumes, None)
+        sent = benchmark.sparkSession.sparkContext.broadcast(volume)
         built: list[Items] = []
 
         def find(texts: pa.Array, sent=sent, built=built) -> pa.Array:
@@ -134,17 +142,32 @@ def benchmark_hits(text: Column, benchmark: DataFrame) -> Column:
                     out.append([{"item_id": i, "distance": d} for i, d in sorted(hits.items())])
             return pa.array(out, _ARROW_HITS)
 
-        parts.append(F.arrow_udf(lambda texts, find=find: find(texts), HITS)(text))
-    return F.concat(*parts)
+        yield F.arrow_udf(lambda texts, find=find: find(texts), HITS), following is None
+        if following is not None:
+            sent.unpersist()
+        volume = following
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item in it: doc_id, item_id, distance."""
-    hits = documents.select("doc_id", benchmark_hits(F.col("text"), benchmark).alias("hits"))
-    return hits.select("doc_id", F.inline("hits"))
+    found = None
+    for hits, last in _searches(benchmark):
+        part = documents.select("doc_id", hits("text").alias("hits")).select("doc_id", F.inline("hits"))
+        part = part if last else stored(part, "benchmark-hits")
+        found = part if found is None else found.unionByName(part)
+    return found
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns as they were."""
-    rows = documents.select(F.struct("*").alias("row"), benchmark_hits(F.col("text"), benchmark).alias("hits"))
-    return rows.where(F.size("hits") == 0).select("row.*")
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("_d"), F.xxhash64("text").alias("_h"), "text")
+    leaks = None
+    for hits, last in _searches(benchmark):
+        if last:
+            break
+        part = stored(rows.where(F.size(hits("text")) > 0).select("_d", "_h").distinct(), "benchmark-leaks")
+        leaks = part if leaks is None else leaks.unionByName(part)
+    if leaks is not None:
+        leaks = leaks.distinct().select(F.col("_d").alias("leak"), F.col("_h").alias("leak_hash"))
+        rows = rows.join(leaks, F.col("_d").eqNullSafe(F.col("leak")) & (F.col("_h") == F.col("leak_hash")), "left_anti")
+    return rows.where(F.size(hits("text")) == 0).select("row.*")

@@ -193,7 +193,9 @@ def test_shared_lines(spark, monkeypatch, volume_bytes):
     assert line_dedup.drop_shared_lines(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_benchmark_items(spark, docs, none):
+@pytest.mark.parametrize("volume_bytes", [decontaminate.VOLUME_BYTES, 1])
+def test_benchmark_items(spark, docs, none, monkeypatch, volume_bytes):
+    monkeypatch.setattr(decontaminate, "VOLUME_BYTES", volume_bytes)
     item = "The quick brown fox jumps over the lazy dog while the old cat sleeps in warm sunshine all day long"
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, ""), (4, "short"), (5, item), (None, item)], "item_id long, text string")
     texts = {
@@ -209,6 +211,20 @@ def test_benchmark_items(spark, docs, none):
     assert decontaminate.contaminated(none, benchmark).count() == 0
 
 
+def test_large_benchmark_is_searched_a_volume_at_a_time(spark, monkeypatch):
+    def searches(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("(text#")
+
+    items = [prose(50 + i, 20) for i in range(4)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = spark.createDataFrame([(i, f"{prose(i, 9)} {t}", None, None, 0, None, None, 0, 0) for i, t in enumerate(items)], SCHEMA)
+    whole = decontaminate.contaminated(rows, benchmark)
+    monkeypatch.setattr(decontaminate, "VOLUME_BYTES", 1)
+    found = decontaminate.contaminated(rows, benchmark)
+    assert searches(found) == searches(whole) > 0
+    assert counted(found, "doc_id", "item_id") == Counter((i, i) for i in range(4))
+
+
 def test_edit_distance():
     def plain(a, b):
         row = [0] * (len(b) + 1)
