@@ -6,8 +6,8 @@ All pieces are looked up in one pass over each text; where one is found, the who
 is compared with the text around it by Myers' bit-parallel edit distance.
 
 Case of A-Z and the width of white space don't count. Items of fewer than ``MIN_BYTES``
-bytes, which ordinary text holds by chance, and null items match nothing. Null texts
-hold no items. Items that repeat are reported under each of their ids.
+bytes, which ordinary text nearly holds by chance, must occur unchanged and as whole words.
+Null and empty items match nothing. Null texts hold no items. Items that repeat are reported under each of their ids.
 
 An automaton takes some 50 times the memory of its items. A larger benchmark is therefore
 searched for in volumes of about ``VOLUME_BYTES``, with one pass over the texts for each.
@@ -31,6 +31,7 @@ from . import textscan
 BYTES_PER_ERROR = 16
 MIN_BYTES = 24
 VOLUME_BYTES = 4 << 20
+WORD_BYTES = frozenset(b"abcdefghijklmnopqrstuvwxyz0123456789_") | frozenset(range(128, 256))
 
 HITS = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("distance", T.LongType())]))
 _ARROW_HITS = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int64())]))
@@ -67,11 +68,16 @@ def distance(pattern: bytes, text: bytes) -> int:
     return best
 
 
+def _cuts_word(text: bytes, at: int) -> bool:
+    """Whether a word goes on from before this place to after it."""
+    return 0 < at < len(text) and text[at - 1] in WORD_BYTES and text[at] in WORD_BYTES
+
+
 class Items:
     """Benchmark items and the automaton that finds their pieces."""
 
     def __init__(self, items: dict[bytes, list[int]]):
-        self.items = [(text, ids, len(text) // BYTES_PER_ERROR) for text, ids in items.items()]
+        self.items = [(text, ids, len(text) // BYTES_PER_ERROR if len(text) >= MIN_BYTES else 0) for text, ids in items.items()]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for k, (text, _, errors) in enumerate(self.items):
             cuts = [len(text) * i // (errors + 1) for i in range(errors + 2)]
@@ -93,6 +99,8 @@ class Items:
                 if (k, begin) in tried or found.get(ids[0], errors + 1) == 0:
                     continue
                 tried.add((k, begin))
+                if len(item) < MIN_BYTES and (_cuts_word(text, begin) or _cuts_word(text, end + 1)):
+                    continue
                 around = text[max(0, begin - errors) : begin + len(item) + errors]
                 d = 0 if item in around else distance(item, around)
                 if d <= errors:
@@ -113,7 +121,7 @@ def _volumes(benchmark: DataFrame) -> Iterator[dict[bytes, list[int]]]:
         last = r["item_id"]
         for scan in textscan.scans(pa.array([r["text"]])):
             text = normalized(scan)[0].tobytes().strip(b" ")
-            if len(text) >= MIN_BYTES:
+            if text:
                 ids = items.setdefault(text, [])
                 if r["item_id"] not in ids:
                     ids.append(r["item_id"])

@@ -225,6 +225,13 @@ def test_large_benchmark_is_searched_a_volume_at_a_time(spark, monkeypatch):
     assert counted(found, "doc_id", "item_id") == Counter((i, i) for i in range(4))
 
 
+def test_short_benchmark_items_match_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "Who  wrote Emma?"), (2, "two plus two"), (3, " ")], "item_id long, text string")
+    texts = ["Q: who wrote emma? A", "who wrote emmas?", "two plus twofold, two plus two.", "two plus twos", "two plus two", "xtwo plus two", ""]
+    rows = spark.createDataFrame([(i, t, None, None, 0, None, None, 0, 0) for i, t in enumerate(texts)], SCHEMA)
+    assert counted(decontaminate.contaminated(rows, benchmark), "doc_id", "item_id", "distance") == Counter([(0, 1, 0), (2, 2, 0), (4, 2, 0)])
+
+
 def test_edit_distance():
     def plain(a, b):
         row = [0] * (len(b) + 1)
