@@ -10,7 +10,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import chat_format, decontaminate, host_rules, language_crf, line_dedup, mixing, repeats, sharding, shingle_join, warc_chunks
+from . import (
+    chat_format,
+    decontaminate,
+    fill_middle,
+    hard_negatives,
+    host_rules,
+    language_crf,
+    line_dedup,
+    mixing,
+    quality_cnn,
+    repeats,
+    sharding,
+    shingle_join,
+    warc_chunks,
+)
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,11 +96,16 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def _held_out() -> Column:
+    """Whether a document is kept from training, to measure the accuracy: one in four."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document's whole text, learned from three quarters of the labelled
     documents; the rest (``held_out``) measures the accuracy."""
     documents = read_table(spark, folder, "documents")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    held_out = _held_out()
     model = spark.sparkContext.broadcast(language_crf.learn(documents.where(~held_out)))
     found = documents.select(
         "doc_id", held_out.alias("held_out"), language_crf.detect_language(F.col("text"), model).alias("found")
@@ -103,3 +122,28 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes removed from each document because the passage stands in an earlier one."""
     cut = repeats.remove_repeats(read_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text and of the text read back from it."""
+    made = fill_middle.rearrange(read_table(spark, folder, "documents"))
+    return made.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str, good_from: float = 0.7) -> DataFrame:
+    """Probability that each document is good, learned from three quarters of the labelled
+    documents; ``predicted`` is 1 from ``good_from`` on."""
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    examples = documents.where(~_held_out()).select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
+    network = spark.sparkContext.broadcast(quality_cnn.learn(examples))
+    scored = documents.select("doc_id", _held_out().alias("held_out"), quality_cnn.quality(F.col("text"), network).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= good_from).cast("int"))
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector, searched among all. ``vectors`` has vec_id,
+    embedding, label."""
+    return hard_negatives.mine(vectors, F.col("id") % 100 == 0)
