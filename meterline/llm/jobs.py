@@ -137,8 +137,7 @@ def quality_scores(spark: SparkSession, folder: str, good_from: float = 0.7) ->
     """Probability that each document is good, learned from three quarters of the labelled
     documents; ``predicted`` is 1 from ``good_from`` on."""
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    examples = documents.where(~_held_out()).select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
-    network = spark.sparkContext.broadcast(quality_cnn.learn(examples))
+    network = spark.sparkContext.broadcast(quality_cnn.learn(documents, labels.where(~_held_out())))
     scored = documents.select("doc_id", _held_out().alias("held_out"), quality_cnn.quality(F.col("text"), network).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= good_from).cast("int"))
 

@@ -157,9 +157,10 @@ def _spread_pieces(count: int, seed: int):
     return F.arrow_udf(take, T.ArrayType(T.BinaryType()))
 
 
-def learn(examples: DataFrame, training: Training = Training()) -> Network:
-    """Fit a network to a sample of ``examples`` (doc_id, text, quality: 1 good, 0 bad)."""
-    known = examples.where(F.col("quality").isin(0, 1))
+def learn(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> Network:
+    """Fit a network to the texts of ``documents`` (doc_id, text) that a sample of ``labels``
+    (doc_id, quality: 1 good, 0 bad) judges."""
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
     sizes = {int(r["quality"]): r["count"] for r in known.groupBy("quality").count().collect()}
     if len(sizes) < 2:
         share = float(next(iter(sizes), 0.5))
@@ -170,7 +171,8 @@ def learn(examples: DataFrame, training: Training = Training()) -> Network:
     share = share.otherwise(min(1.0, training.texts_per_label / sizes[0]))
     drawn = F.pmod(F.xxhash64(F.lit(training.seed), "doc_id"), F.lit(1 << 20)) < share * (1 << 20)
     take = _spread_pieces(training.chunks_per_text, training.seed)
-    rows = known.where(drawn).select(take("text").alias("pieces"), "quality").collect()
+    sample = F.broadcast(known.where(drawn))  # about texts_per_label rows of each label at most
+    rows = documents.select("doc_id", "text").join(sample, "doc_id").select(take("text").alias("pieces"), "quality").collect()
     rows = sorted((tuple(map(bytes, r["pieces"])), int(r["quality"])) for r in rows)  # any order gives the same network
     text = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
     pieces = np.frombuffer(b"".join(b for r in rows for b in r[0]), np.uint8).reshape(len(text), CHUNK + WIDTH - 1)

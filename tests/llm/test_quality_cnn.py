@@ -38,7 +38,7 @@ def labelled(spark, seed, n):
 
 
 def test_learns_what_labels_mark(spark):
-    net = cnn.learn(labelled(spark, 0, 300), SMALL)
+    net = cnn.learn(labelled(spark, 0, 300), labelled(spark, 0, 300), SMALL)
     score = cnn.quality(F.col("text"), spark.sparkContext.broadcast(net))
     held_out = labelled(spark, 10_000, 200).select("quality", score.alias("score")).collect()
     assert np.mean([(r.score >= 0.5) == (r.quality == 1) for r in held_out]) > 0.95
@@ -49,7 +49,7 @@ def test_learns_what_labels_mark(spark):
 def test_without_two_kinds_of_labels(spark):
     rows = labelled(spark, 0, 10)
     for examples, share in ((rows.where("quality = 1"), 1.0), (rows.where("quality = 0"), 0.0), (rows.where("quality > 1"), 0.5)):
-        net = cnn.learn(examples, SMALL)
+        net = cnn.learn(rows, examples, SMALL)
         score = rows.select(cnn.quality(F.col("text"), spark.sparkContext.broadcast(net)).alias("s")).collect()
         assert all(abs(r.s - share) < 1e-5 for r in score)
     assert rows.limit(0).select(cnn.quality(F.col("text"), spark.sparkContext.broadcast(net))).count() == 0
