@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,7 +63,9 @@ def parse_record_schema(text: str) -> tuple[AvroField, ...]:
     if not isinstance(schema, dict) or schema.get("type") != "record":
         raise ValueError("only record schemas are supported")
     fields = []
-    for f in schema["fields"]:
+    for f in schema.get("fields", []):
+        if not isinstance(f, dict) or not {"name", "type"} <= f.keys():
+            raise ValueError(f"not a record field: {f!r}")
         t = f["type"]
         if isinstance(t, list):
             branches = [_type_name(b) for b in t]
@@ -75,6 +78,39 @@ def parse_record_schema(text: str) -> tuple[AvroField, ...]:
     return tuple(fields)
 
 
+# ---------------------------------------------------------------------------
+# schema resolution
+
+# What a number type may be read as, besides itself.
+WIDER = {"int": ("long", "float", "double"), "long": ("float", "double"), "float": ("double",)}
+
+
+@dataclass(frozen=True)
+class ReaderField:
+    """A field as the reader wants it: a writer's field of that name or one of the ``aliases``,
+    of that type or one that widens to it; ``default`` when the writer has none."""
+
+    name: str
+    type: str
+    aliases: tuple[str, ...] = ()
+    default: object = None
+
+
+def resolve(layout: tuple[AvroField, ...], reader: tuple[ReaderField, ...]) -> tuple[str | None, ...]:
+    """The reader field that each field of a writer's layout fills; None: it is skipped.
+
+    Raises ValueError when a field's type can't be read as the reader's.
+    """
+    filled = []
+    for field in layout:
+        own = next((r for r in reader if r.name == field.name), None)
+        target = own or next((r for r in reader if field.name in r.aliases), None)
+        if target and field.type not in (target.type, "null") and target.type not in WIDER.get(field.type, ()):
+            raise ValueError(f"field {field.name!r} is {field.type}, which can't be read as {target.type}")
+        filled.append(target.name if target and field.type != "null" else None)
+    return tuple(filled)
+
+
 # ---------------------------------------------------------------------------
 # decoding
 
@@ -150,17 +186,20 @@ class _Batch:
         return pa.StringArray.from_buffers(len(size), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data), mask)
 
 
-def _decoder(layouts, names: dict[str, str], start: int, exact_end: bool, check_utf8: bool):
+def _decoder(layouts, reader: tuple[ReaderField, ...], start: int, exact_end: bool, check_utf8: bool):
+    targets = [resolve(fields, reader) for fields in layouts]
+
     def decode(values: pa.Array, layout: pa.Array) -> pa.Array:
         batch = _Batch(values, start)
         chosen = layout.fill_null(-1).to_numpy(zero_copy_only=False)
         batch.ok &= (chosen >= 0) & ~values.is_null().to_numpy(zero_copy_only=False)
         n = len(values)
-        found = {name: (np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n, bool)) if kind == "string"
-                 else (np.zeros(n, np.dtype(NUMBERS[kind][1])), np.zeros(n, bool)) for name, kind in names.items()}
+        found = {f.name: (np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n, bool)) if f.type == "string"
+                 else (np.zeros(n, np.dtype(NUMBERS[f.type][1])), np.zeros(n, bool)) for f in reader}
+        lacking = {f.name: chosen >= 0 for f in reader}
         for i, fields in enumerate(layouts):
             rows = chosen == i
-            for field in fields:
+            for field, target in zip(fields, targets[i]):
                 here = rows.copy()
                 if field.nullable:
                     branch = batch.varint(rows)
@@ -172,34 +211,49 @@ def _decoder(layouts, names: dict[str, str], start: int, exact_end: bool, check_
                     got = batch.text(here, check_utf8)
                 else:
                     got = (batch.varint(here) if field.type in ("int", "long") else batch.fixed(here, NUMBERS[field.type][1]),)
-                for column, part in zip(found[field.name], (*got, here)):
+                if target is None:
+                    continue
+                lacking[target] = lacking[target] & ~rows
+                for column, part in zip(found[target], (*got, here)):
                     column[here] = part[here]
         ok = batch.ok & ((batch.pos == batch.end) if exact_end else True)
-        columns = [
-            batch.texts(c[0], c[1], c[2] & ok) if names[name] == "string" else pa.array(c[0], mask=~(c[1] & ok))
-            for name, c in found.items()
-        ]
-        return pa.StructArray.from_arrays([*columns, pa.array(ok)], [*names, "ok"])
+        columns = []
+        for f in reader:
+            *parts, valid = found[f.name]
+            column = batch.texts(*parts, valid & ok) if f.type == "string" else pa.array(parts[0], mask=~(valid & ok))
+            if f.default is not None:
+                column = pc.if_else(pa.array(lacking[f.name] & ok), pa.scalar(f.default, column.type), column)
+            columns.append(column)
+        return pa.StructArray.from_arrays([*columns, pa.array(ok)], [*[f.name for f in reader], "ok"])
 
     return decode
 
 
-def decode(value: Column, layout: Column, layouts, start: int, *, exact_end: bool = True, check_utf8: bool = True) -> Column:
+def as_written(layouts) -> tuple[ReaderField, ...]:
+    """Every field of the layouts, read as the type that it has there."""
+    types: dict[str, str] = {}
+    for field in (f for fields in layouts for f in fields if f.type != "null"):
+        if types.setdefault(field.name, field.type) != field.type:
+            raise ValueError(f"field {field.name!r} has different types in different schemas")
+    return tuple(ReaderField(n, t) for n, t in types.items())
+
+
+def decode(
+    value: Column, layout: Column, layouts, start: int, *, reader: tuple[ReaderField, ...] | None = None,
+    exact_end: bool = True, check_utf8: bool = True,
+) -> Column:
     """Decode one Avro datum from byte ``start`` of each value, under ``layouts[layout]``.
 
-    Returns a struct of all the layouts' fields and ``ok``: whether the datum is complete,
-    every string is valid UTF-8 (if ``check_utf8``) and, with ``exact_end``, no bytes are
-    left over. Fields are null unless ok; so are those that a layout lacks. A null layout
-    or value is not ok.
+    Returns a struct of the ``reader``'s fields (default: ``as_written``) and ``ok``: whether
+    the datum is complete, every string is valid UTF-8 (if ``check_utf8``) and, with
+    ``exact_end``, no bytes are left over. Fields are null unless ok. A null layout or value
+    is not ok.
     """
-    names: dict[str, str] = {}
-    for field in (f for fields in layouts for f in fields if f.type != "null"):
-        if names.setdefault(field.name, field.type) != field.type:
-            raise ValueError(f"field {field.name!r} has different types in different schemas")
+    reader = as_written(layouts) if reader is None else reader
     kinds = {"string": T.StringType()} | {k: v[0] for k, v in NUMBERS.items()}
-    result = T.StructType([T.StructField(n, kinds[t]) for n, t in names.items()] + [T.StructField("ok", T.BooleanType())])
+    result = T.StructType([T.StructField(f.name, kinds[f.type]) for f in reader] + [T.StructField("ok", T.BooleanType())])
     # Not deterministic as far as Spark knows: else filters on decoded fields decode once more.
-    decoder = F.arrow_udf(_decoder(layouts, names, start, exact_end, check_utf8), result).asNondeterministic()
+    decoder = F.arrow_udf(_decoder(layouts, reader, start, exact_end, check_utf8), result).asNondeterministic()
     return decoder(value, layout)
 
 

@@ -7,7 +7,8 @@ the first reason that applies:
 
 ``short_frame``     value null or under 6 bytes
 ``bad_magic``       first byte not ``00``
-``unknown_schema``  id not registered for the topic's subject
+``unknown_schema``  id not registered for the topic's subject, or with a schema that can't
+                    be read as a reading
 ``bad_payload``     bytes 6+ are not exactly one datum of that schema (or a string is not UTF-8)
 ``bad_timestamp``   the timestamp text is not a real time in the form yyyy-MM-dd HH:mm:ss
 ``ok``              a reading
@@ -22,9 +23,10 @@ aggregate that removes the copies.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import avro
@@ -32,46 +34,64 @@ from ..functions.timefmt import parse_event_time
 
 REASONS = ("short_frame", "bad_magic", "unknown_schema", "bad_payload", "bad_timestamp", "ok")
 
-# Reading fields and their types; a field a schema lacks is null.
-READING_FIELDS = {"name": "string", "timestamp": "string", "value": "float", "unit": "string"}
+# What every topic's records are read as, whatever number type their schema has for the
+# value; a field that a schema lacks is null.
+READING = (
+    avro.ReaderField("name", "string"), avro.ReaderField("timestamp", "string"),
+    avro.ReaderField("value", "double"), avro.ReaderField("unit", "string"),
+)
+READING_TYPES = {"name": "string", "timestamp": "string", "value": "float", "unit": "string"}
+VERSIONS_SCHEMA = "subject string, schema_id long, version int, schema_json string"
 
 
 @dataclass(frozen=True)
 class Registry:
-    """Registered record schemas: which layout decodes (subject, schema id)."""
+    """Registered record schemas that can be read as ``reader``: which layout decodes
+    (subject, schema id)."""
 
     layouts: tuple[tuple[avro.AvroField, ...], ...]
     entries: dict[tuple[str, int], int]  # (subject, schema_id) -> index into layouts
+    versions: tuple[tuple[str, int, int, str], ...] = ()  # the rows it was made from
+    reader: tuple[avro.ReaderField, ...] = READING
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """One row per entry: _subject, _id, layout. It grows with the schemas, not the messages."""
+        rows = [(subject, schema_id, i) for (subject, schema_id), i in self.entries.items()]
+        return spark.createDataFrame(rows, "_subject string, _id long, layout int")
 
     def with_layout(self, df: DataFrame) -> DataFrame:
         """Add ``layout``: the index of the layout registered for a row's topic and schema_id,
         null when there is none."""
-        rows = [(subject, schema_id, i) for (subject, schema_id), i in self.entries.items()]
-        table = df.sparkSession.createDataFrame(rows, "_subject string, _id long, layout int")
         found = (F.concat("topic", F.lit("-value")) == F.col("_subject")) & (F.col("schema_id") == F.col("_id"))
-        return df.join(table, found, "left").drop("_subject", "_id")
+        return df.join(self.table(df.sparkSession), found, "left").drop("_subject", "_id")
+
+    def decode(self, value: Column, layout: Column) -> Column:
+        """The datum of each framed message: the reader's fields and ``ok``."""
+        return avro.decode(value, layout, self.layouts, 6, reader=self.reader)
 
 
-def load_registry(schema_versions: DataFrame) -> Registry:
+def load_registry(schema_versions: DataFrame, reader: tuple[avro.ReaderField, ...] = READING) -> Registry:
     """Read the schema registry table (subject, schema_id, version, schema_json).
 
     The registry holds a row for each change of a schema, whatever the number of messages.
-    When a (subject, id) pair has several versions, the highest one wins.
+    When a (subject, id) pair has several versions, the highest one wins. A schema that
+    can't be parsed, or not be read as ``reader``, is left out: only its messages are lost.
     """
     rows = schema_versions.select("subject", "schema_id", "version", "schema_json").distinct().collect()
-    best: dict[tuple[str, int], tuple[int, str]] = {}
-    for r in rows:
-        k = (r["subject"], int(r["schema_id"]))
-        if k not in best or r["version"] > best[k][0]:
-            best[k] = (r["version"], r["schema_json"])
+    versions = tuple(sorted((r["subject"], int(r["schema_id"]), int(r["version"]), r["schema_json"] or "") for r in rows))
     layouts: list[tuple[avro.AvroField, ...]] = []
     entries: dict[tuple[str, int], int] = {}
-    for k, (_, text) in sorted(best.items()):
-        layout = avro.parse_record_schema(text)
+    for (subject, schema_id), text in {(s, i): text for s, i, _, text in versions}.items():
+        try:
+            layout = avro.parse_record_schema(text)
+            avro.resolve(layout, reader)
+        except ValueError as unusable:
+            logging.getLogger(__name__).warning("schema %s of %s is left out: %s", schema_id, subject, unusable)
+            continue
         if layout not in layouts:
             layouts.append(layout)
-        entries[k] = layouts.index(layout)
-    return Registry(tuple(layouts), entries)
+        entries[subject, schema_id] = layouts.index(layout)
+    return Registry(tuple(layouts), entries, versions, reader)
 
 
 def select_topics(messages: DataFrame, topics) -> DataFrame:
@@ -96,12 +116,9 @@ def decode_frames(messages: DataFrame, registry: Registry) -> DataFrame:
     """The per-message part of ``validate_frames``, before copies are removed: adds reason,
     name, timestamp, reading, unit and ts to every message."""
     df = registry.with_layout(frame_header(messages))
-    df = df.withColumn("datum", avro.decode(F.col("value"), F.col("layout"), registry.layouts, 6))
-    known = {f.name for layout in registry.layouts for f in layout if f.type != "null"}
-    fields = {
-        k: (F.col(f"datum.{k}") if k in known else F.lit(None)).cast(t) for k, t in READING_FIELDS.items()
-    }
-    df = df.withColumns({f"_{k}": v for k, v in fields.items()}).withColumn("ts", parse_event_time(F.col("_timestamp")))
+    df = df.withColumn("datum", registry.decode(F.col("value"), F.col("layout")))
+    fields = {f"_{k}": F.col(f"datum.{k}").cast(t) for k, t in READING_TYPES.items()}
+    df = df.withColumns(fields).withColumn("ts", parse_event_time(F.col("_timestamp")))
     reason = (
         F.when(F.col("value").isNull() | (F.col("frame_len") < 6), "short_frame")
         .when(~F.col("magic_ok"), "bad_magic")
@@ -120,7 +137,7 @@ def decode_frames(messages: DataFrame, registry: Registry) -> DataFrame:
         "value",
         "schema_id",
         "reason",
-        *[F.when(decoded, F.col(f"_{k}")).alias(k if k != "value" else "reading") for k in READING_FIELDS],
+        *[F.when(decoded, F.col(f"_{k}")).alias(k if k != "value" else "reading") for k in READING_TYPES],
         F.when(F.col("reason") == "ok", F.col("ts")).alias("ts"),
     )
 
