@@ -112,13 +112,12 @@ def frame_header(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_frames(messages: DataFrame, registry: Registry) -> DataFrame:
-    """The per-message part of ``validate_frames``, before copies are removed: adds reason,
-    name, timestamp, reading, unit and ts to every message."""
+def classify(messages: DataFrame, registry: Registry) -> DataFrame:
+    """Add to every message its frame parts, ``datum`` (the registry's reader fields), ``ts``
+    (the datum's timestamp text as an instant) and ``reason``."""
     df = registry.with_layout(frame_header(messages))
     df = df.withColumn("datum", registry.decode(F.col("value"), F.col("layout")))
-    fields = {f"_{k}": F.col(f"datum.{k}").cast(t) for k, t in READING_TYPES.items()}
-    df = df.withColumns(fields).withColumn("ts", parse_event_time(F.col("_timestamp")))
+    df = df.withColumn("ts", parse_event_time(F.col("datum.timestamp")))
     reason = (
         F.when(F.col("value").isNull() | (F.col("frame_len") < 6), "short_frame")
         .when(~F.col("magic_ok"), "bad_magic")
@@ -127,8 +126,15 @@ def decode_frames(messages: DataFrame, registry: Registry) -> DataFrame:
         .when(F.col("ts").isNull(), "bad_timestamp")
         .otherwise("ok")
     )
+    return df.withColumn("reason", reason)
+
+
+def decode_frames(messages: DataFrame, registry: Registry) -> DataFrame:
+    """The per-message part of ``validate_frames``, before copies are removed: adds reason,
+    name, timestamp, reading, unit and ts to every message."""
+    df = classify(messages, registry)
     decoded = F.col("reason").isin("ok", "bad_timestamp")
-    return df.withColumn("reason", reason).select(
+    return df.select(
         "topic",
         "partition",
         "offset",
@@ -137,11 +143,24 @@ def decode_frames(messages: DataFrame, registry: Registry) -> DataFrame:
         "value",
         "schema_id",
         "reason",
-        *[F.when(decoded, F.col(f"_{k}")).alias(k if k != "value" else "reading") for k in READING_TYPES],
+        *[F.when(decoded, F.col(f"datum.{k}").cast(t)).alias(k if k != "value" else "reading") for k, t in READING_TYPES.items()],
         F.when(F.col("reason") == "ok", F.col("ts")).alias("ts"),
     )
 
 
+def split_records(messages: DataFrame, registry: Registry) -> tuple[DataFrame, DataFrame]:
+    """Distinct messages read as the registry's ``reader``, whatever its fields (a timestamp
+    text among them), and those that can't be.
+
+    The first has topic, partition, offset, schema_id, ts and the reader's fields; the second
+    topic, partition, offset, reason, key, value. Both read ``messages``.
+    """
+    df = classify(messages, registry)
+    good = df.where("reason = 'ok'").select("topic", "partition", "offset", "schema_id", "ts", *[F.col("datum")[f.name].alias(f.name) for f in registry.reader])
+    bad = df.where("reason != 'ok'").select("topic", "partition", "offset", "reason", "key", "value")
+    return good.distinct(), bad.distinct()
+
+
 def validate_frames(
     messages: DataFrame, registry: Registry, columns: list[str] | None = None, *, topics=None
 ) -> DataFrame:
