@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timefmt import DAY_OFFSET, DAY_SIZE, day_window, label
@@ -49,3 +49,26 @@ def daily_rollup(
         label(F.col("w.end")).alias("timestamp"),
         value.alias("value"),
     )
+
+
+def restatements(readings: DataFrame, functions: dict[str, str]) -> DataFrame:
+    """How each sensor's daily average or total changes as late readings arrive.
+
+    A reading counts from the date of its arrival on, or from the date of its day's end if
+    that is later. Each date's new readings are summed once; the sums of a day are then added
+    up date by date, so only one row per sensor, day and date is sorted.
+    Output: topic, name, timestamp (window end label), as_of, value, previous_value, n_new.
+    """
+    days = with_day_window(readings.where(F.col("topic").isin(sorted(functions))))
+    known = F.greatest(F.to_date("arrived_at"), F.to_date("window_end"))
+    new = days.groupBy("topic", "name", F.col("label").alias("timestamp"), known.alias("as_of")).agg(
+        F.sum(F.col("value").cast("double")).alias("total"), F.count("value").alias("n"), F.count(F.lit(1)).alias("n_new")
+    )
+    dates = Window.partitionBy("topic", "name", "timestamp").orderBy("as_of")
+    so_far = dates.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total, n = F.sum("total").over(so_far), F.sum("n").over(so_far)
+    mean = F.col("topic").isin([t for t, fn in functions.items() if fn == "avg"])
+    stated = new.withColumn("value", F.when(mean, total / n).otherwise(total))
+    return stated.select(
+        "topic", "name", "timestamp", "as_of", "value", F.lag("value").over(dates).alias("previous_value"), "n_new"
+    )
