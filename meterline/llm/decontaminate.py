@@ -5,9 +5,9 @@ bytes). It is split into one piece more than that, so at least one piece occurs
 All pieces are looked up in one pass over each text; where one is found, the whole item
 is compared with the text around it by Myers' bit-parallel edit distance.
 
-Case of A-Z and the width of white space don't count. Items of fewer than ``MIN_BYTES``
-bytes, which ordinary text nearly holds by chance, must occur unchanged and as whole words.
-Null and empty items match nothing. Null texts hold no items. Items that repeat are reported under each of their ids.
+Case of A-Z and the width of white space don't count. An item so short that it may not
+differ at all must stand there as whole words. Null and empty items match nothing. Null
+texts hold no items. Items that repeat are reported under each of their ids.
 
 An automaton takes some 50 times the memory of its items. A larger benchmark is therefore
 searched for in volumes of about ``VOLUME_BYTES``, with one pass over the texts for each.
@@ -29,7 +29,6 @@ from ..session import stored
 from . import textscan
 
 BYTES_PER_ERROR = 16
-MIN_BYTES = 24
 VOLUME_BYTES = 4 << 20
 WORD_BYTES = frozenset(b"abcdefghijklmnopqrstuvwxyz0123456789_") | frozenset(range(128, 256))
 
@@ -77,7 +76,7 @@ class Items:
     """Benchmark items and the automaton that finds their pieces."""
 
     def __init__(self, items: dict[bytes, list[int]]):
-        self.items = [(text, ids, len(text) // BYTES_PER_ERROR if len(text) >= MIN_BYTES else 0) for text, ids in items.items()]
+        self.items = [(text, ids, len(text) // BYTES_PER_ERROR) for text, ids in items.items()]
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for k, (text, _, errors) in enumerate(self.items):
             cuts = [len(text) * i // (errors + 1) for i in range(errors + 2)]
@@ -99,7 +98,7 @@ class Items:
                 if (k, begin) in tried or found.get(ids[0], errors + 1) == 0:
                     continue
                 tried.add((k, begin))
-                if len(item) < MIN_BYTES and (_cuts_word(text, begin) or _cuts_word(text, end + 1)):
+                if not errors and (_cuts_word(text, begin) or _cuts_word(text, end + 1)):
                     continue
                 around = text[max(0, begin - errors) : begin + len(item) + errors]
                 d = 0 if item in around else distance(item, around)

@@ -4,7 +4,8 @@ Each document is measured once (word count, symbols, repeated lines and word
 windows) and fails the base rules when it is too short or too repetitive. The
 failures are summed per host; a host's failure rate is shrunk towards the rate of
 all hosts with a beta prior fitted to them, so a host with few documents is judged
-mostly by the others. Documents of hosts whose shrunk rate is too high go as well.
+mostly by the others. A host fails when its shrunk rate stands far out from those of all hosts, or
+when nearly all of its documents fail. Documents of failed hosts go as well.
 
 Null and empty texts have no words and fail the base rules. Documents without a
 host are judged together, as one host. Repeated rows count as often as they occur.
@@ -34,12 +35,16 @@ _IS_WORD_CHAR = ~textscan.SPACE & ((np.arange(256) & 0xC0) != 0x80)
 @dataclass(frozen=True)
 class Limits:
     """A document fails below ``min_words``, or when more than ``max_repeat_percent`` of
-    its words lie in repeated three-word windows; a host fails when its shrunk failure
-    rate is above ``max_host_rate``."""
+    its words lie in repeated three-word windows.
+
+    A host fails when its shrunk failure rate is above ``max_host_rate``, or above
+    ``min_host_rate`` and more than ``host_spread`` typical deviations over the median host."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_host_rate: float = 0.9
+    min_host_rate: float = 0.3
+    host_spread: float = 5.0
 
 
 def _per_row(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -129,6 +134,18 @@ def host_rates(failures: DataFrame) -> DataFrame:
     )
 
 
+def judged_hosts(failures: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """``host_rates`` with ``host_failed``: which hosts stand out from the others."""
+    rates = stored(host_rates(failures), "host-rates")
+    # Two passes over one row per host; each gives a single row.
+    middle = rates.agg(F.percentile_approx("rate", 0.5, 1000).alias("middle"))
+    apart = F.percentile_approx(F.abs(F.col("rate") - F.col("middle")), 0.5, 1000)
+    usual = rates.join(F.broadcast(middle)).groupBy("middle").agg(apart.alias("apart"))
+    limit = F.greatest(F.col("middle") + limits.host_spread * F.col("apart"), F.lit(limits.min_host_rate))
+    failed = F.col("rate") > F.least(limit, F.lit(limits.max_host_rate))
+    return rates.join(F.broadcast(usual)).select("host", "documents", "failures", "rate", failed.alias("host_failed"))
+
+
 def judge(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Measures and verdict of every document: doc_id, host (the source column), the
     measures, base_failed, host_rate, kept. One row per row of ``documents``."""
@@ -138,11 +155,11 @@ def judge(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
         ),
         "document-measures",
     )
-    rates = stored(host_rates(measured.select("host", F.col("base_failed").alias("failed"))), "host-rates")
-    rates = rates.select(F.col("host").alias("_host"), F.col("rate").alias("host_rate"))
+    rates = judged_hosts(measured.select("host", F.col("base_failed").alias("failed")), limits)
+    rates = rates.select(F.col("host").alias("_host"), F.col("rate").alias("host_rate"), "host_failed")
     return measured.join(rates, measured["host"].eqNullSafe(rates["_host"]), "left").select(
         measured["*"], "host_rate",
-        (~F.col("base_failed") & (F.col("host_rate") <= limits.max_host_rate)).alias("kept"),
+        (~F.col("base_failed") & ~F.col("host_failed")).alias("kept"),
     )
 
 
@@ -151,6 +168,5 @@ def keep_good(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
     rows = documents.select(
         F.struct("*").alias("row"), F.col("source").alias("host"), base_failed(measures("text"), limits).alias("failed")
     )
-    rates = stored(host_rates(rows.select("host", "failed")), "host-rates")
-    bad = rates.where(F.col("rate") > limits.max_host_rate).select(F.col("host").alias("_host"))
+    bad = judged_hosts(rows.select("host", "failed"), limits).where("host_failed").select(F.col("host").alias("_host"))
     return rows.where(~F.col("failed")).join(bad, F.col("host").eqNullSafe(F.col("_host")), "left_anti").select("row.*")

@@ -7,8 +7,9 @@ backward gives each word's language probabilities in view of the whole text, so
 or shared words follow their surroundings and code-switched passages stand out. A text
 gets the language with the largest mean probability over its words.
 
-Training takes a bounded sample (``Training``) of texts with one known language each
-and splices pieces of them together, which shows the model how languages alternate.
+Training takes a bounded sample (``Training``) of texts with one known language each, of a
+long text some pieces spread over its whole length, and splices parts of them together,
+which shows the model how languages alternate.
 
 Texts that are null or without letters are ``und`` with score 0; so is every text when
 there is nothing to learn from.
@@ -42,7 +43,8 @@ class Training:
     """Bounds of the sample that the model learns from."""
 
     texts_per_language: int = 600
-    chars_per_text: int = 3000
+    pieces_per_text: int = 4
+    chars_per_piece: int = 750
     sequences: int = 4000
     epochs: int = 6
     batch: int = 200
@@ -202,6 +204,17 @@ def fit(texts: list[str], languages: list[str], training: Training = Training())
     return Model(names, weights, transitions)
 
 
+def _pieces(text: Column, training: Training) -> Column:
+    """The text, or of a long one a piece from a random place in each of its equal parts."""
+    n, size = training.pieces_per_text, training.chars_per_piece
+    room = F.length(text) - size
+    pieces = []
+    for i in range(n):
+        draw = F.pmod(F.xxhash64(F.lit(training.seed), F.lit(i), text), F.lit(1000)) / 1000
+        pieces.append(F.substring(text, (room * (draw + i) / n).cast("int") + 1, F.lit(size)))
+    return F.when(F.length(text) <= n * size, text).otherwise(F.concat_ws(" ", *pieces))
+
+
 def learn(examples: DataFrame, training: Training = Training()) -> Model:
     """Fit a model to a sample of ``examples`` (doc_id, text, lang)."""
     known = examples.where("text is not null and lang is not null")
@@ -210,7 +223,7 @@ def learn(examples: DataFrame, training: Training = Training()) -> Model:
     for name, n in sizes.items():
         share = F.when(F.col("lang") == name, min(1.0, training.texts_per_language / n)).otherwise(share)
     drawn = F.pmod(F.xxhash64(F.lit(training.seed), "doc_id"), F.lit(1 << 20)) < share * (1 << 20)
-    rows = known.where(drawn).select(F.substring("text", 1, training.chars_per_text).alias("text"), "lang").collect()
+    rows = known.where(drawn).select(_pieces(F.col("text"), training).alias("text"), "lang").collect()
     rows = sorted(rows)  # the same sample in any order gives the same model
     return fit([r["text"] for r in rows], [r["lang"] for r in rows], training) if rows else Model([], np.zeros((BUCKETS, 0), np.float32), np.zeros((0, 0), np.float32))
 

@@ -3,12 +3,14 @@
 Every source gets a target size in words. Each of its documents should be taken
 target / size times; the fractional part is rounded by the pivotal method: two
 documents trade fractional copies, weighted by their size, in a random direction
-until one of them has a whole number. A trade keeps the number of words, so the
-whole source misses its target by half its one last document at most.
+until one of them has a whole number. A trade keeps the number of words.
 
-Trades run inside buckets of bounded size. Each bucket leaves at most one open
-document; the open ones of many buckets meet in the next level of a tree until one
-is left per source, which goes to the nearer whole number.
+Trades run inside buckets of bounded size, among documents of about the same length and
+the longest first. The last open one of a length is settled by a draw too, and the shorter
+documents of the bucket make up for the words that this adds or takes away. So each bucket
+leaves one open document, a short one; the open ones of many buckets meet in the next level
+of a tree until one is left per source, which goes to the nearer whole number. A source
+misses its target by about half a short document, unless its long ones outweigh all others.
 
 Documents without words are taken whole times too, and change no total. Rows are
 traded in an order fixed by their ids and sizes, so a rerun agrees.
@@ -85,6 +87,32 @@ def _trade(size: np.ndarray, part: np.ndarray, seed: list[int]) -> tuple[np.ndar
     return taken, held, p
 
 
+def _round_bucket(size: np.ndarray, part: float, seed: list[int]) -> tuple[np.ndarray, int, float]:
+    """Round the fraction ``part`` of a copy of each row; rows are sorted by falling size.
+
+    Returns the whole copies, the row left open (-1: none) and its part.
+    """
+    taken = np.zeros(len(size), np.int64)
+    left, wanted = float(size.sum()), part * float(size.sum())  # words to come, and to take of them
+    draws = np.random.default_rng([*seed, 1])
+    lengths = np.frexp(np.maximum(size, 1).astype(float))[1]  # rows within a factor of two
+    cuts = [0, *(np.flatnonzero(np.diff(lengths)) + 1).tolist(), len(size)]
+    for a, b in zip(cuts, cuts[1:]):
+        share = min(1.0, max(0.0, wanted / left)) if left else part
+        taken[a:b], held, p = _trade(size[a:b], np.full(b - a, share), [*seed, a])
+        left -= float(size[a:b].sum())
+        if b == len(size):
+            return taken, (a + held if held >= 0 else -1), p
+        wanted -= float((size[a:b] * taken[a:b]).sum())
+        if held >= 0:
+            # How far the shorter rows could not make up for either choice.
+            short = [max(0.0, w - left, -w) for w in (wanted, wanted - float(size[a + held]))]
+            up = draws.random() < p if short[0] == short[1] else short[1] < short[0]
+            taken[a + held] = up
+            wanted -= float(size[a + held]) * up
+    return taken, -1, 0.0
+
+
 def mix(documents: DataFrame, seed: int = 7, weights=WEIGHTS, max_repeats: float = MAX_REPEATS, carry: bool = True) -> DataFrame:
     """Every document with the number of times the mix takes it.
 
@@ -117,13 +145,12 @@ def mix(documents: DataFrame, seed: int = 7, weights=WEIGHTS, max_repeats: float
     def round_bucket(table: pa.Table) -> pa.Table:
         ids = table["doc_id"].to_pandas()
         size = table["size"].to_numpy()
-        # Long documents trade first: the one left open in the end is mostly a short one.
         order = np.lexsort((ids.fillna(-1).to_numpy(np.int64), ids.isna().to_numpy(), -size))
         table, size = table.take(pa.array(order)), size[order]
         total, target = table["source_size"][0].as_py(), table["target"][0].as_py()
         share = target / total if total else 0.0
         whole = int(share + 1e-9)
-        taken, held, p = _trade(size, np.full(len(size), max(0.0, share - whole)), [seed, table["source_no"][0].as_py(), table["bucket"][0].as_py()])
+        taken, held, p = _round_bucket(size, max(0.0, share - whole), [seed, table["source_no"][0].as_py(), table["bucket"][0].as_py()])
         part = np.full(len(size), np.nan)
         if held >= 0:
             part[held] = p

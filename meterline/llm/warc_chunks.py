@@ -8,11 +8,15 @@ are revisit records that refer to it and carry no payload.
 ever held whole, however long. Each chunk carries the payload's size and SHA-1 up to
 and with that chunk, so a record's last chunk has its full digest.
 
+Archives by others can be read too: every record has its own type, and the payload of a
+record that isn't an HTTP message is its whole block.
+
 A null payload is an empty one. Pages that share an id get a record each.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 from collections.abc import Iterator
 
@@ -79,15 +83,17 @@ class _Reader:
     """Reads lines and blocks from a compressed stream."""
 
     def __init__(self, stream):
-        self.stream, self.held = stream, b""
+        self.stream, self.held, self.taken = stream, b"", 0
 
     def line(self) -> bytes | None:
         while b"\n" not in self.held:
             more = self.stream.read(1 << 16)
             if not more:
-                return self.held or None
+                line, self.held = self.held, b""
+                return line or None
             self.held += more
         line, _, self.held = self.held.partition(b"\n")
+        self.taken += len(line) + 1
         return line.rstrip(b"\r")
 
     def block(self, size: int) -> Iterator[bytes]:
@@ -98,38 +104,50 @@ class _Reader:
             if not data:
                 raise ValueError("archive ends inside a record")
             size -= len(data)
+            self.taken += len(data)
             yield data
 
-    def headers(self) -> dict[str, str]:
-        out = {}
-        while line := self.line():
-            name, _, value = line.decode().partition(":")
-            out[name.lower()] = value.strip()
+    def headers(self, size: int = 1 << 62) -> dict[str, str]:
+        """Header lines up to a blank one, or to the end of a block of ``size`` bytes."""
+        out, end = {}, self.taken + size
+        while self.taken < end and (line := self.line()):
+            name, _, value = line.decode(errors="replace").partition(":")
+            out[name.strip().lower()] = value.strip()
         return out
 
 
+def _hex_digest(named: str) -> str:
+    """A payload digest as hex text; archives have it in base 32 or in hex."""
+    digest = named.rpartition(":")[2]
+    return base64.b32decode(digest).hex() if len(digest) == 32 else digest.lower()
+
+
 def _record_chunks(reader: _Reader) -> Iterator[dict]:
     while (line := reader.line()) is not None:
         if not line.startswith(b"WARC/"):
             continue  # blank lines between records
         head = reader.headers()
-        reader.line()  # HTTP status
-        http = reader.headers()
-        length = int(http["content-length"])
-        revisit = head["warc-type"] == "revisit"
+        length, begin, http = int(head["content-length"]), reader.taken, {}
+        if length and head.get("content-type", "").startswith("application/http"):
+            reader.line()  # status or request
+            http = reader.headers(length - (reader.taken - begin))
+        rest = max(0, length - (reader.taken - begin))
         base = {
-            "record_id": head["warc-record-id"][1:-1], "record_type": head["warc-type"], "uri": head.get("warc-target-uri"),
-            "refers_to": head["warc-refers-to"][1:-1] if "warc-refers-to" in head else None,
+            "record_id": head["warc-record-id"].strip("<>"), "record_type": head["warc-type"], "uri": head.get("warc-target-uri"),
+            "refers_to": head["warc-refers-to"].strip("<>") if "warc-refers-to" in head else None,
         }
-        if revisit or not length:
-            digest = head["warc-payload-digest"].removeprefix("sha1:") if revisit else hashlib.sha1().hexdigest()
-            yield {**base, "chunk_no": 0, "data": b"", "payload_bytes": length, "payload_digest": digest, "last": True}
-            continue
         digest, done = hashlib.sha1(), 0
-        for i, data in enumerate(reader.block(length)):
+        if head["warc-type"] == "revisit":  # what it says of the payload stored elsewhere
+            for _ in reader.block(rest):
+                pass
+            size, known = http.get("content-length"), head.get("warc-payload-digest")
+            yield {**base, "chunk_no": 0, "data": b"", "payload_bytes": int(size) if size else None,
+                   "payload_digest": _hex_digest(known) if known else None, "last": True}
+            continue
+        for i, data in enumerate(reader.block(rest) if rest else [b""]):
             digest.update(data)
             done += len(data)
-            yield {**base, "chunk_no": i, "data": data, "payload_bytes": done, "payload_digest": digest.hexdigest(), "last": done == length}
+            yield {**base, "chunk_no": i, "data": data, "payload_bytes": done, "payload_digest": digest.hexdigest(), "last": done == rest}
 
 
 def _read_files(batches):

@@ -64,6 +64,15 @@ def test_bad_host_takes_its_documents_along(spark):
     assert rates["good"] < 0.1 < rates["tiny"] < 1 and rates["bad"] > 0.9
 
 
+def test_one_bad_host_among_ordinary_ones(spark):
+    """With the default limits: a host whose failures stand out goes, hosts like the others stay."""
+    good, bad = prose(3, 60), "too short"
+    rows = [(1000 * h + i, bad if i % 100 < (60 if h == 7 else 8 + h % 5) else good, None, f"h{h}", 0, None, None, 0, 0) for h in range(12) for i in range(100)]
+    got = host_rules.judge(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.host for r in got if not r.kept and not r.base_failed} == {"h7"}
+    assert all(r.kept != r.base_failed for r in got if r.host != "h7") and not any(r.kept for r in got if r.host == "h7")
+
+
 def test_near_duplicates(docs, rows, none):
     def shingles(text):
         words = WORD.findall((text or "").lower())
@@ -232,6 +241,39 @@ def test_short_benchmark_items_match_as_whole_words(spark):
     assert counted(decontaminate.contaminated(rows, benchmark), "doc_id", "item_id", "distance") == Counter([(0, 1, 0), (2, 2, 0), (4, 2, 0)])
 
 
+def test_leaks_by_brute_force(spark):
+    """Every item against every text, by an edit distance computed cell by cell."""
+    rng = np.random.default_rng(11)
+
+    def least(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            new = [row[0] + 1]
+            for j, y in enumerate(b):
+                new.append(min(new[-1] + 1, row[j + 1] + 1, row[j] + (x != y)))
+            row = new
+        return min(row)
+
+    items = {i: prose(700 + i, 3 + i % 9) for i in range(40)}
+    texts = {}
+    for d in range(60):
+        item = list(items[d % 40])
+        for _ in range(d % 7):
+            at = int(rng.integers(len(item)))
+            item[at : at + int(rng.integers(0, 2))] = [str(rng.choice(list("xyz ")))] * int(rng.integers(0, 2))
+        texts[d] = f"{prose(900 + d, 6)} {''.join(item)} {prose(800 + d, 6)}"
+    want = set()
+    for d, text in texts.items():
+        for i, item in items.items():
+            errors, n = len(item) // decontaminate.BYTES_PER_ERROR, least(item, " ".join(text.split()))
+            if n <= errors and (errors or f" {item} " in f" {text} "):
+                want.add((d, i, n))
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    rows = spark.createDataFrame([(d, t, *[None] * 7) for d, t in texts.items()], SCHEMA)
+    got = {tuple(r) for r in decontaminate.contaminated(rows, benchmark).select("doc_id", "item_id", "distance").collect()}
+    assert got == want and len({n for _, _, n in got}) > 2
+
+
 def test_edit_distance():
     def plain(a, b):
         row = [0] * (len(b) + 1)
@@ -273,6 +315,18 @@ def test_mix(spark, docs, none, monkeypatch):
     assert mixing.mixed(none).count() == 0
 
 
+def test_short_documents_make_up_for_a_long_one():
+    size = np.sort(np.concatenate(([9000], np.random.default_rng(1).integers(20, 400, 90))))[::-1]
+    copies = np.zeros(len(size))
+    for seed in range(3000):
+        taken, held, part = mixing._round_bucket(size, 0.4, [seed])
+        assert held >= 0 or part == 0
+        taken[held] += round(part) if held >= 0 else 0
+        assert abs((taken * size).sum() - 0.4 * size.sum()) <= 40
+        copies += taken
+    assert abs(copies[0] / 3000 - 0.4) < 0.04 and abs(copies.mean() / 3000 - 0.4) < 0.02
+
+
 def test_shards(docs, rows, none, monkeypatch):
     monkeypatch.setattr(sharding, "BUCKET_BYTES", 5_000)
     got = sharding.write_shards(docs, 4).select("row.doc_id", F.crc32(F.coalesce("row.text", F.lit("")).cast("binary")), "shard", "slot").collect()
@@ -283,6 +337,9 @@ def test_shards(docs, rows, none, monkeypatch):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
     assert sharding.write_shards(none, 4).count() == 0
+    distinct = docs.dropDuplicates()
+    places = [counted(sharding.write_shards(distinct.repartition(n), 4).select("row.*", "shard", F.col("slot").alias("at")), *distinct.columns, "shard", "at") for n in (2, 9)]
+    assert places[0] == places[1]
 
 
 def _phrases(language: str, seed: int, words: int) -> str:
@@ -309,6 +366,15 @@ def test_language_of_unseen_and_mixed_texts(spark, none):
     assert df.select(language_crf.detect_language(F.col("text"), nothing).alias("x")).where("x.lang != 'und'").count() == 0
 
 
+def test_training_sees_whole_texts(spark):
+    """A language told only by the end of long texts is learned."""
+    rows = [(i, "12 " * 2000 + _phrases(lang, i, 400), lang, None, 0, None, None, 0, 0) for i in range(60) for lang in ("xa", "xb")]
+    model = spark.sparkContext.broadcast(language_crf.learn(spark.createDataFrame(rows, SCHEMA), language_crf.Training(sequences=800)))
+    unseen = spark.createDataFrame([(lang, _phrases(lang, 5000 + i, 30)) for i in range(40) for lang in ("xa", "xb")], "lang string, text string")
+    got = unseen.select("lang", language_crf.detect_language(F.col("text"), model)["lang"].alias("found")).collect()
+    assert np.mean([r.lang == r.found for r in got]) > 0.95
+
+
 def test_forward_backward_matches_enumeration():
     rng = np.random.default_rng(3)
     scores, transitions = rng.normal(size=(4, 2)), rng.normal(size=(2, 2))

@@ -1,5 +1,7 @@
 """Conversations and web archives: exact round trips. All turns and pages are made up."""
 
+import base64
+import gzip
 import hashlib
 from collections import defaultdict
 
@@ -57,6 +59,35 @@ def test_archive_round_trip(spark, monkeypatch):
     assert warc_chunks.read_chunks(spark, warc_chunks.write_archive(df.limit(0))).count() == 0
 
 
+def test_archives_by_others(spark, tmp_path):
+    """Made-up records as crawlers write them: a first record about the archive, requests,
+    responses without a length of their own, base 32 digests, other records."""
+    page = b"<html>\xc3\xa9</html>"
+
+    def record(kind, block, *headers, content="application/http; msgtype=response"):
+        head = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{kind}>", f"Content-Type: {content}", f"Content-Length: {len(block)}", *headers]
+        return b"WARC/1.0\r\n" + "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    shared = base64.b32encode(hashlib.sha1(page).digest()).decode()
+    records = [
+        record("warcinfo", b"software: x\r\nformat: WARC\r\n", content="application/warc-fields"),
+        record("request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", content="application/http; msgtype=request"),
+        record("response", b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + page, "WARC-Target-URI: http://a/"),
+        record("revisit", b"HTTP/1.1 200 OK\r\nContent-Length: 15\r\n\r\n", f"WARC-Payload-Digest: sha1:{shared}", "WARC-Refers-To: <urn:uuid:response>"),
+        record("metadata", b"", content="text/plain"), record("resource", b"no line end", content="text/plain"),
+    ]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    got = {r.record_type: (bytes(r.data), r.payload_bytes, r.payload_digest, r.refers_to) for r in warc_chunks.read_chunks(spark, str(tmp_path)).collect()}
+
+    def whole(data):
+        return (data, len(data), hashlib.sha1(data).hexdigest(), None)
+
+    assert got == {
+        "warcinfo": whole(b"software: x\r\nformat: WARC\r\n"), "request": whole(b""), "response": whole(page), "metadata": whole(b""),
+        "revisit": (b"", 15, hashlib.sha1(page).hexdigest(), "urn:uuid:response"), "resource": whole(b"no line end"),
+    }
+
+
 @pytest.mark.parametrize("text", HARD)
 def test_no_control_string_survives_escaping(spark, text):
     safe = spark.range(1).select(chat_format.escape(F.lit(text + text))).first()[0]
