@@ -5,7 +5,7 @@ document with a smaller id, or further up in the same one. Texts count as UTF-8
 (null: none), strings never cross documents, and all are judged on the input. Rows that
 share an id are compared by position, so repeated rows keep or lose the same bytes.
 
-A plain index over a whole corpus would not fit anywhere, so the work is cut by content:
+Sorting all strings of a whole corpus would not fit anywhere, so the work is cut by content:
 
 1. Every string of ``LENGTH`` bytes contains an anchor, the ``GRAM`` bytes of it with the
    smallest hash. Equal strings have equal anchors in equal places, so only text around
@@ -14,14 +14,11 @@ A plain index over a whole corpus would not fit anywhere, so the work is cut by
 2. Surroundings that occurred before repeat as a whole. This settles copies and the
    inside of shared passages. Each task settles its own repeats before anything is sent.
 3. What is left are anchors with several different surroundings: the edges of passages
-   and edited copies. Their texts go into run-length indexes, one for each part of the
-   hash space. An index sorts all strings of ``LENGTH`` bytes, writes down the byte before
-   each (the Burrows-Wheeler transform), keeps one entry for each run of equal bytes and
-   samples the earliest start of every run. Reading the surroundings against it gives the
-   earliest occurrence of each string.
+   and edited copies. Their texts are dealt into buckets by the anchor's hash. Each bucket
+   sorts all of its strings, which shows where each one occurs first.
 4. An anchor with very many different surroundings, such as the edge of a passage that a
-   large part of the corpus shares, is dealt over several indexes. Each also returns its
-   earliest strings by hash, and those that start earlier in another index go too.
+   large part of the corpus shares, is dealt over several buckets. Each also returns its
+   earliest strings by hash, and those that start earlier in another bucket go too.
 """
 
 from __future__ import annotations
@@ -158,7 +155,7 @@ def _span_table(begin, end, doc, text_hash, parts) -> pa.Table:
 
 def _settle(table: pa.Table, part_texts: int) -> pa.Table:
     """Of one bucket: spans that repeat as a whole, and (open) surroundings to be compared,
-    with the number of indexes that their anchor needs."""
+    with the number of buckets that their anchor needs."""
     parts, spans = [], []
     for a, b, c, d, e, names in zip(*(table[x].to_pylist() for x in ("a", "b", "c", "d", "e", "names"))):
         if names is None:
@@ -198,33 +195,16 @@ def _settle(table: pa.Table, part_texts: int) -> pa.Table:
     return pa.concat_tables(out)
 
 
-class RunLengthIndex:
-    """All strings of ``LENGTH`` bytes of some texts, sorted and run-compressed.
-
-    The Burrows-Wheeler transform is the byte before each string in sorted order. A run is
-    a stretch of equal bytes before equal strings; ``sample`` is the earliest place of each.
-    """
-
-    def __init__(self, strings: np.ndarray, before: np.ndarray, place: np.ndarray):
+def _earliest(strings: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """The earliest place of an equal string, for each of the strings (rows of bytes)."""
+    out = np.empty(len(strings), np.int64)
+    if len(out):
         # A last byte that is never zero: numpy ignores zeros at the end of a string.
         padded = np.concatenate((strings, np.ones((len(strings), 1), np.uint8)), axis=1)
         order = np.argsort(padded.view(f"S{LENGTH + 1}").ravel())
-        text = np.zeros(len(order), np.int64)
-        text[order[1:]] = np.cumsum((strings[order[1:]] != strings[order[:-1]]).any(axis=1))
-        self.order = np.lexsort((place, before, text))
-        text, before, place = text[self.order], before[self.order], place[self.order]
-        first = np.ones(len(text), bool)
-        first[1:] = (text[1:] != text[:-1]) | (before[1:] != before[:-1])
-        self.run = np.cumsum(first) - 1
-        self.text, self.before, self.sample = text[first], before[first], place[first]
-
-    def earliest(self) -> np.ndarray:
-        """Earliest place of each string, in the order in which the strings were given."""
-        out = np.empty(len(self.order), np.int64)
-        if len(out):
-            least = np.minimum.reduceat(self.sample, np.flatnonzero(np.diff(self.text, prepend=-1)))
-            out[self.order] = least[self.text[self.run]]
-        return out
+        new = np.concatenate(([True], (strings[order[1:]] != strings[order[:-1]]).any(axis=1)))
+        out[order] = np.minimum.reduceat(place[order], np.flatnonzero(new))[np.cumsum(new) - 1]
+    return out
 
 
 def _packed_texts(buckets: int):
@@ -279,8 +259,7 @@ def _repeated_strings(table: pa.Table, buckets: int) -> pa.Table:
     place = np.empty(len(order), np.int64)
     place[order] = np.concatenate(([0], np.cumsum(new)))
     strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at]
-    index = RunLengthIndex(strings, np.where(shift > 0, data[at - 1], 0), place)
-    again = index.earliest() < place
+    again = _earliest(strings, place) < place
     # The same document may be here with several anchors.
     names = np.unique(np.rec.fromarrays((doc, text_hash), names="d,h"), return_inverse=True)
     a, b, who = _merged(start[again], start[again] + LENGTH, names[1][owner[again]])
@@ -296,7 +275,7 @@ def _repeated_strings(table: pa.Table, buckets: int) -> pa.Table:
 
 
 def _later_elsewhere(strings: DataFrame) -> DataFrame:
-    """Of the strings where each index has them first: those that another index has earlier."""
+    """Of the strings where each bucket has them first: those that another bucket has earlier."""
     place = F.struct("doc_id", "begin")
     first = strings.groupBy("head", "tail").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     return strings.join(first.where("first < last").drop("last"), ["head", "tail"]).where(place > F.col("first"))
@@ -346,10 +325,10 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     )
     open_ = settled.where("parts > 0")
     asked = open_.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("begin", "parts")).alias("anchors"))
-    indexes = 1 + open_.count() // BUCKET_TEXTS
+    sorted_buckets = 1 + open_.count() // BUCKET_TEXTS
     edges = stored(
-        rows.join(asked, ["doc_id", "text_hash"]).mapInArrow(_packed_texts(indexes), "bucket long, data binary, places binary")
-        .groupBy("bucket").applyInArrow(lambda table: _repeated_strings(table, indexes), STRINGS),
+        rows.join(asked, ["doc_id", "text_hash"]).mapInArrow(_packed_texts(sorted_buckets), "bucket long, data binary, places binary")
+        .groupBy("bucket").applyInArrow(lambda table: _repeated_strings(table, sorted_buckets), STRINGS),
         "repeated-edges",
     )
     found = settled.where("parts = 0").select("doc_id", "text_hash", "begin", "end")
