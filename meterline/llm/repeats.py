@@ -36,11 +36,12 @@ GRAM = 48
 REACH = LENGTH - GRAM  # how far a string with an anchor can begin before it
 BUCKET_ANCHORS = 1_000_000
 BUCKET_TEXTS = 3_000
+BUCKETS_PER_SLOT = 4
 NO_DOCUMENT = np.iinfo(np.int64).min
 
 U = np.uint64
 SPANS = "doc_id long, text_hash long, begin long, end long, parts long"  # parts: of an open anchor, else 0
-STRINGS = f"{SPANS}, head long, tail long"
+STRINGS = f"{SPANS}, slot long, strings binary"
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc, fill: int) -> np.ndarray:
@@ -243,9 +244,16 @@ def _packed_texts(buckets: int):
     return pack
 
 
+def _covered(start: np.ndarray, doc: np.ndarray, text_hash: np.ndarray) -> pa.Table:
+    """The spans that strings starting at these places cover, overlapping ones as one."""
+    texts, who = np.unique(np.rec.fromarrays((doc, text_hash), names="d,h"), return_inverse=True)
+    a, b, who = _merged(start, start + LENGTH, who)
+    return _span_table(a, b, texts.d[who], texts.h[who], np.zeros(len(a), np.int64))
+
+
 def _repeated_strings(table: pa.Table, buckets: int) -> pa.Table:
     """Of one bucket: the spans covered by strings that start earlier elsewhere. Of a bucket
-    with parts of anchors also, with two hashes, each string where it starts first."""
+    with parts of anchors also each string where it starts first, packed by slot."""
     data = np.frombuffer(b"".join(table["data"].to_pylist()), np.uint8)
     doc, text_hash, begin, size = np.concatenate([np.frombuffer(p, np.int64).reshape(4, -1) for p in table["places"].to_pylist()], axis=1)
     # Every string of every text; its place is the rank of (document, start).
@@ -260,25 +268,33 @@ def _repeated_strings(table: pa.Table, buckets: int) -> pa.Table:
     place[order] = np.concatenate(([0], np.cumsum(new)))
     strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at]
     again = _earliest(strings, place) < place
-    # The same document may be here with several anchors.
-    names = np.unique(np.rec.fromarrays((doc, text_hash), names="d,h"), return_inverse=True)
-    a, b, who = _merged(start[again], start[again] + LENGTH, names[1][owner[again]])
-    spans = _span_table(a, b, names[0].d[who], names[0].h[who], np.zeros(len(a), np.int64))
-    spans = spans.append_column("head", pa.nulls(len(a), pa.int64())).append_column("tail", pa.nulls(len(a), pa.int64()))
+    spans = _covered(start[again], doc[owner[again]], text_hash[owner[again]])
+    spans = spans.append_column("slot", pa.nulls(len(spans), pa.int64())).append_column("strings", pa.nulls(len(spans), pa.binary()))
     if table["bucket"][0].as_py() < buckets:
         return spans
     at, owner, start = at[~again], owner[~again], start[~again]
     sums = textscan.Scan(0, np.array([0, len(data)]), data).running_hash()
     head, tail = (textscan.Scan.span_hash(sums, at + k, at + k + LENGTH // 2).view(np.int64) for k in (0, LENGTH // 2))
-    firsts = _span_table(start, start + LENGTH, doc[owner], text_hash[owner], np.zeros(len(at), np.int64))
-    return pa.concat_tables([spans, firsts.append_column("head", pa.array(head)).append_column("tail", pa.array(tail))])
-
-
-def _later_elsewhere(strings: DataFrame) -> DataFrame:
-    """Of the strings where each bucket has them first: those that another bucket has earlier."""
-    place = F.struct("doc_id", "begin")
-    first = strings.groupBy("head", "tail").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    return strings.join(first.where("first < last").drop("last"), ["head", "tail"]).where(place > F.col("first"))
+    # Equal strings of all buckets meet in the slot of their hash.
+    firsts = np.stack([head, tail, doc[owner], text_hash[owner], start])
+    slot = (head.view(np.uint64) % U(1 + buckets // BUCKETS_PER_SLOT)).astype(np.int64)
+    order = np.argsort(slot, kind="stable")
+    packed = [(int(k), firsts[:, order[m]].tobytes()) for k, m in _runs(slot[order])]
+    nothing = _covered(start[:0], doc[:0], text_hash[:0])
+    columns = [pa.nulls(len(packed), f.type) for f in nothing.schema] + [pa.array([p[0] for p in packed], pa.int64()), pa.array([p[1] for p in packed], pa.binary())]
+    return pa.concat_tables([spans, pa.table(columns, names=spans.column_names)])
+
+
+def _later_elsewhere(table: pa.Table) -> pa.Table:
+    """Of one slot, with the strings that each bucket has first: the spans covered by those
+    that another bucket has earlier."""
+    head, tail, doc, text_hash, start = np.concatenate([np.frombuffer(s, np.int64).reshape(5, -1) for s in table["strings"].to_pylist()], axis=1)
+    order = np.lexsort((start, doc, tail, head))
+    head, tail, doc, text_hash, start = (c[order] for c in (head, tail, doc, text_hash, start))
+    new = np.concatenate(([True], (head[1:] != head[:-1]) | (tail[1:] != tail[:-1])))
+    first = np.flatnonzero(new)[np.cumsum(new) - 1]
+    later = (doc != doc[first]) | (start != start[first])
+    return _covered(start[later], doc[later], text_hash[later])
 
 
 def _cut(batches):
@@ -332,7 +348,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         "repeated-edges",
     )
     found = settled.where("parts = 0").select("doc_id", "text_hash", "begin", "end")
-    for more in (edges.where("head is null"), _later_elsewhere(edges.where("head is not null"))):
+    elsewhere = edges.where("slot is not null").select("slot", "strings").groupBy("slot").applyInArrow(_later_elsewhere, SPANS)
+    for more in (edges.where("slot is null"), elsewhere):
         found = found.unionByName(more.select(found.columns))
     spans = found.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     cut = rows.join(spans, ["doc_id", "text_hash"], "left").select(
