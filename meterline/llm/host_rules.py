@@ -143,7 +143,8 @@ def judged_hosts(failures: DataFrame, limits: Limits = Limits()) -> DataFrame:
     usual = rates.join(F.broadcast(middle)).groupBy("middle").agg(apart.alias("apart"))
     limit = F.greatest(F.col("middle") + limits.host_spread * F.col("apart"), F.lit(limits.min_host_rate))
     failed = F.col("rate") > F.least(limit, F.lit(limits.max_host_rate))
-    return rates.join(F.broadcast(usual)).select("host", "documents", "failures", "rate", failed.alias("host_failed"))
+    judged = rates.join(F.broadcast(usual)).select("host", "documents", "failures", "rate", failed.alias("host_failed"))
+    return stored(judged, "judged-hosts")  # of known size: documents needn't move to their hosts
 
 
 def judge(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
