@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import devices as dev
 from ..operators.lateness import late_arrival_audit as audit_lateness
 from ..operators.lateness import split_by_lateness, watermark_drops
-from ..operators.meters import meter_steps, running_total
+from ..operators.meters import EVENT_ORDER, meter_steps, running_total
 from ..operators.rollup import daily_rollup
 from ..session import run_dir, stored
 from .context import Inputs
@@ -68,6 +68,37 @@ def meter_daily_consumption_by_site(spark: SparkSession, folder: str) -> DataFra
     )
 
 
+def continuous_totals(readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """Add ``total``: what a meter has counted since its first device started, replacements included.
+
+    ``readings`` have a ``sensor_id``. A device counts from its ``meter_seed``, and starts where the
+    devices installed before it under the same name stood at their last reading. Without a finite
+    value or seed a reading has no total and is left out. Only one row per device is put in
+    order, however many readings a meter sent.
+    """
+    seed = F.col("meter_seed")
+    d = devices.where(seed.isNotNull() & _finite(seed)).select("sensor_id", "sensor_name", "installed_at", "meter_seed")
+    use = (F.col("value").cast("double") - seed).alias("use")
+    r = readings.where(_finite(F.col("value"))).join(d.select("sensor_id", "meter_seed"), "sensor_id").select(readings["*"], use)
+    last = r.groupBy("sensor_id").agg(F.max_by("use", F.struct(*EVENT_ORDER)).alias("last"))
+    earlier = Window.partitionBy("sensor_name").orderBy("installed_at", "sensor_id").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("last").over(earlier), F.lit(0.0)).alias("start")
+    starts = d.join(last, "sensor_id", "left").select("sensor_id", start)
+    return r.join(starts, "sensor_id").withColumn("total", F.col("start") + F.col("use")).drop("start", "use")
+
+
+def _finite(c: Column) -> Column:
+    return ~F.isnan(c) & (F.abs(c) < float("inf"))
+
+
+def continuous_meter_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """One unbroken running total for each site meter, across device replacements."""
+    inp = Inputs(spark, folder)
+    r = dev.attribute_device(inp.readings(METER_TOPICS), inp.devices()).where("sensor_id is not null")
+    r = stored(r.select(*READING_KEY, "name", "sensor_id", "ts", "value", "arrived_at"), "meter-readings")
+    return continuous_totals(r, inp.devices()).select(*READING_KEY, "name", "sensor_id", "ts", "total")
+
+
 def late_arrival_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How far each reading trails the newest reading its sensor had already delivered."""
     r = Inputs(spark, folder).readings()

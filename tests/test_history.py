@@ -127,3 +127,80 @@ def test_periods(spark, folder, readings):
         want[r.topic, r.partition, r.offset] = (start, start + QUARTER if r.topic == "Mov1" else r.ts)
     got = meter_jobs.period_alignment(spark, folder).collect()
     assert {(r.topic, r.partition, r.offset): (r.period_start, r.period_end) for r in got} == want
+
+
+def device_at(devices, r):
+    """Id of the newest device in service under the reading's name at its time."""
+    there = [(d.installed_at, d.sensor_id) for d in devices if d.sensor_name == r.name and d.installed_at <= r.ts and (d.retired_at is None or r.ts < d.retired_at)]
+    return max(there)[1] if there else None
+
+
+def test_continuous_totals(spark, folder, readings):
+    devices = sorted(Inputs(spark, folder).devices().collect(), key=lambda d: (d.installed_at, d.sensor_id))
+    seeds = {d.sensor_id: d.meter_seed for d in devices if d.meter_seed is not None and math.isfinite(d.meter_seed)}
+    use = defaultdict(list)
+    for r in readings:
+        if r.topic in ("Etot", "Wtot") and math.isfinite(r.value) and device_at(devices, r) in seeds:
+            device = device_at(devices, r)
+            use[device].append(((r.ts, r.arrived_at, r.topic, r.partition, r.offset), r.value - seeds[device]))
+    want, stood = {}, defaultdict(float)
+    for d in devices:
+        for order, used in use[d.sensor_id]:
+            want[order[2:]] = (d.sensor_name, d.sensor_id, close(stood[d.sensor_name] + used))
+        stood[d.sensor_name] += max(use[d.sensor_id])[1] if use[d.sensor_id] else 0
+    rows = meter_jobs.continuous_meter_totals(spark, folder).collect()
+    assert {(r.topic, r.partition, r.offset): (r.name, r.sensor_id, r.total) for r in rows} == want and len(rows) == len(want) > 0
+
+
+def test_continuous_total_goes_on_after_a_replacement(spark):
+    """Made-up meter: seed 100 and readings up to 220, then two devices, one of them silent."""
+    devices = spark.createDataFrame(
+        [(1, "m", "2026-01-01", 100.0), (2, "m", "2026-01-05", 7.0), (3, "m", "2026-01-06", 5.0), (4, "x", "2026-01-01", None)],
+        "sensor_id long, sensor_name string, installed_at string, meter_seed double",
+    )
+    rows = [(1, 160.0), (1, 220.0), (3, 45.0), (3, float("inf")), (4, 1.0)]
+    readings = spark.createDataFrame([("Etot", 0, i, s, i, i, v) for i, (s, v) in enumerate(rows)], "topic string, partition int, offset long, sensor_id long, ts long, arrived_at long, value float")
+    got = meter_jobs.continuous_totals(readings, devices).orderBy("offset").collect()
+    assert [r.total for r in got] == [60.0, 120.0, 160.0]
+
+
+def test_firmware_report(spark, folder, readings):
+    inp = Inputs(spark, folder)
+    devices = inp.devices().collect()
+    status = {(r.topic, r.partition, r.offset): r.status for r in quality_jobs.range_validation(spark, folder).collect()}
+    verdicts = defaultdict(list)
+    for v in inp.table("inspections").collect():
+        if (v.verdict or "").strip(" ").lower() in ("ok", "faulty"):
+            verdicts[v.sensor_id].append((v.inspected_at, v.inspection_id, v.verdict.strip(" ").lower()))
+    group = {d.sensor_id: (d.model, (d.firmware or "").strip(" ") or None) for d in devices}
+    want = {g: [0] * 5 for g in group.values()}
+    for device, g in group.items():
+        want[g][0] += 1
+        want[g][4] += device in verdicts and max(verdicts[device])[2] == "faulty"
+    for r in readings:
+        if (device := device_at(devices, r)) is not None:
+            counts = want[group[device]]
+            counts[1] += 1
+            counts[2] += status[r.topic, r.partition, r.offset] in ("low", "high", "invalid")
+            counts[3] += r.arrived_at - r.ts > timedelta(hours=1)
+    rows = quality_jobs.firmware_quality_report(spark, folder).collect()
+    assert {(r.model, r.firmware): list(r[2:]) for r in rows} == want and len(rows) == len(want)
+    assert sum(r.n_devices for r in rows) == len(devices)
+
+
+def test_filled_temperatures(spark, folder, readings):
+    slots = defaultdict(lambda: defaultdict(list))
+    for r in readings:
+        if r.topic in ("TH1", "TH2") and math.isfinite(r.value):
+            slots[r.topic, r.name][rounded_up(r.ts)].append(r.value)
+    want = {}
+    for key, by_slot in slots.items():
+        means = {s: sum(v) / len(v) for s, v in by_slot.items()}
+        want |= {(*key, s): (close(m), len(by_slot[s])) for s, m in means.items()}
+        for a, b in zip(sorted(means), sorted(means)[1:]):
+            n = (b - a) // QUARTER
+            if n <= 17:
+                want |= {(*key, a + i * QUARTER): (close(means[a] + (means[b] - means[a]) * i / n), 0) for i in range(1, n)}
+    rows = quality_jobs.gap_filled_temperatures(spark, folder).collect()
+    assert {(r.topic, r.name, r.slot): (r.value, r.n_readings) for r in rows} == want and len(rows) == len(want)
+    assert any(r.n_readings == 0 for r in rows)
