@@ -204,3 +204,18 @@ def test_filled_temperatures(spark, folder, readings):
     rows = quality_jobs.gap_filled_temperatures(spark, folder).collect()
     assert {(r.topic, r.name, r.slot): (r.value, r.n_readings) for r in rows} == want and len(rows) == len(want)
     assert any(r.n_readings == 0 for r in rows)
+
+
+@pytest.mark.parametrize("job, meter, parts", [("submeter_reconciliation", "Etot", ["HVAC1", "HVAC2", "MiAC1", "MiAC2"]), ("water_reconciliation", "Wtot", ["W1"])])
+def test_meter_balances(spark, folder, readings, site_of, job, meter, parts):
+    stamps, used = {}, defaultdict(list)
+    for r in readings:
+        site = site_of.get(r.name)
+        if site is not None and r.topic == meter and r.ts == datetime(r.ts.year, r.ts.month, r.ts.day):
+            stamps[site, r.ts.date()] = max(stamps.get((site, r.ts.date()), ((datetime.min,), 0)), ((r.arrived_at, r.partition, r.offset), r.value))
+        elif site is not None and r.topic in parts:
+            used[site, (r.ts - timedelta(seconds=1)).date()].append(r.value)
+    delta = {(s, d): stamps[s, d + timedelta(days=1)][1] - v for (s, d), (_, v) in stamps.items() if (s, d + timedelta(days=1)) in stamps}
+    want = {k: (close(delta.get(k)), close(sum(used[k]) if k in used else None)) for k in delta.keys() | set(used)}
+    rows = getattr(site_jobs, job)(spark, folder).collect()
+    assert {(r.site_id, r.date): (r.meter_delta, r[3]) for r in rows} == want and len(rows) == len(want) > 0
